@@ -265,11 +265,11 @@ def upsample(
         if m in skip:
             cols.append(F.col(m))
             continue
-        p, n = F.col(f"_prev_{m}"), F.col(f"_next_{m}")
-        t0, v0, t1, v1 = p["o"], p["v"], n["o"], n["v"]
+        t0, v0 = F.col(f"_p_o_{m}"), F.col(f"_p_v_{m}")
+        t1, v1 = F.col(f"_n_o_{m}"), F.col(f"_n_v_{m}")
         line = v0 + (v1 - v0) * (F.col("_m") - t0).cast("double") / (t1 - t0).cast("double")
         cols.append(
-            F.when(F.col(m).isNotNull(), F.col(m)).when(p.isNotNull() & n.isNotNull(), line).when(p.isNotNull(), v0).alias(m)
+            F.when(F.col(m).isNotNull(), F.col(m)).when(t0.isNotNull() & t1.isNotNull(), line).when(t0.isNotNull(), v0).alias(m)
         )
     return nb.select(*keys, from_minutes("_m").alias("ts"), *cols)
 

@@ -91,19 +91,19 @@ def interpolate_gaps(
     h = F.col("h")
     filled = {}
     for m in fill:
-        p, n = F.col(f"_prev_{m}"), F.col(f"_next_{m}")
-        h0, v0, h1, v1 = p["o"], p["v"], n["o"], n["v"]
+        h0, v0 = F.col(f"_p_o_{m}"), F.col(f"_p_v_{m}")
+        h1, v1 = F.col(f"_n_o_{m}"), F.col(f"_n_v_{m}")
         line = v0 + (v1 - v0) * (h - h0).cast("double") / (h1 - h0).cast("double")
         if gap_policy == "forward":
             value = (
                 F.when(F.col(m).isNotNull(), F.col(m))
-                .when(p.isNull() | (h - h0 > limit), F.lit(None))
-                .when(n.isNotNull(), line)
+                .when(h0.isNull() | (h - h0 > limit), F.lit(None))
+                .when(h1.isNotNull(), line)
                 .otherwise(v0)
             )
         else:
             value = F.when(F.col(m).isNotNull(), F.col(m)).when(
-                p.isNotNull() & n.isNotNull() & (h1 - h0 - 1 <= limit), line
+                h0.isNotNull() & h1.isNotNull() & (h1 - h0 - 1 <= limit), line
             )
         filled[m] = value.cast("double").alias(m)
     return nb.select(

@@ -59,62 +59,57 @@ def known_neighbours(
 ) -> DataFrame:
     """For each row and column, the nearest known value at or before and at or after the row.
 
-    Adds ``_prev_<c>`` and ``_next_<c>`` as struct<o: position, v: value> (null when there is none).
-    ``df`` must carry ``_chunk`` = chunk_of(pos). Inside a chunk the neighbours come from running
-    windows; across chunks they come from the last / first known value of earlier / later chunks,
-    found with a window over one summary row per chunk and joined back on (keys, chunk).
+    Adds, per column c, ``_p_o_<c>`` / ``_p_v_<c>`` (position and value of the last known value
+    at or before the row) and ``_n_o_<c>`` / ``_n_v_<c>`` (the first known at or after it), null
+    when there is none. ``df`` must carry ``_chunk`` = chunk_of(pos).
+
+    Inside a chunk the neighbours come from running windows in both directions (running frames
+    are linear in the chunk length; an unbounded-following frame or an offset function that skips
+    nulls would rescan the rest of the chunk for every row). Across chunks they come from the
+    last / first known value of earlier / later chunks: one summary row per chunk, a window over
+    those few rows per key, joined back on (keys, chunk).
     """
     part = [*keys, CHUNK_COL]
-    known = {c: f"_k_{c}" for c in cols}
-    df = df.select(
-        "*",
-        *[
-            F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("o"), F.col(c).alias("v"))).alias(known[c])
-            for c in cols
-        ],
-    )
-    w_run = Window.partitionBy(*part).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    part_sql = ", ".join(_q(k) for k in part)
+    p = F.col(pos)
+    at = {c: F.when(F.col(c).isNotNull(), p) for c in cols}
+    w_fwd = Window.partitionBy(*part).orderBy(p.asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_bwd = Window.partitionBy(*part).orderBy(p.desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_chunk = []
     for c in cols:
-        in_chunk.append(F.last(known[c], True).over(w_run).alias(f"_pin_{c}"))
-        in_chunk.append(
-            F.coalesce(
-                F.col(known[c]),
-                F.expr(
-                    f"lead({_q(known[c])}, 1) IGNORE NULLS OVER (PARTITION BY {part_sql} ORDER BY {_q(pos)})"
-                ),
-            ).alias(f"_nin_{c}")
-        )
-    df = df.select("*", *in_chunk)
-
+        in_chunk += [
+            F.last(at[c], True).over(w_fwd).alias(f"_pi_o_{c}"),
+            F.last(c, True).over(w_fwd).alias(f"_pi_v_{c}"),
+            F.last(at[c], True).over(w_bwd).alias(f"_ni_o_{c}"),
+            F.last(c, True).over(w_bwd).alias(f"_ni_v_{c}"),
+        ]
+    # The chunk summary reads the rows before the windows, so the windows run once.
     summary = df.groupBy(*part).agg(
-        *[F.max(known[c]).alias(f"_last_{c}") for c in cols],
-        *[F.min(known[c]).alias(f"_first_{c}") for c in cols],
+        *[F.max(at[c]).alias(f"_lo_{c}") for c in cols],
+        *[F.max_by(c, at[c]).alias(f"_lv_{c}") for c in cols],
+        *[F.min(at[c]).alias(f"_fo_{c}") for c in cols],
+        *[F.min_by(c, at[c]).alias(f"_fv_{c}") for c in cols],
     )
     keys_sql = ", ".join(_q(k) for k in keys) if keys else "1"
-    order_sql = _q(CHUNK_COL)
+    over = f"OVER (PARTITION BY {keys_sql} ORDER BY {_q(CHUNK_COL)})"
     carried = summary.select(
         *part,
-        *[
-            F.expr(
-                f"lag({_q('_last_' + c)}, 1) IGNORE NULLS OVER (PARTITION BY {keys_sql} ORDER BY {order_sql})"
-            ).alias(f"_pcar_{c}")
-            for c in cols
-        ],
-        *[
-            F.expr(
-                f"lead({_q('_first_' + c)}, 1) IGNORE NULLS OVER (PARTITION BY {keys_sql} ORDER BY {order_sql})"
-            ).alias(f"_ncar_{c}")
-            for c in cols
-        ],
-    )
-    out = df.join(carried, part, "left")
-    return out.select(
-        *[c for c in df.columns if not c.startswith(("_k_", "_pin_", "_nin_"))],
-        *[F.coalesce(f"_pin_{c}", f"_pcar_{c}").alias(f"_prev_{c}") for c in cols],
-        *[F.coalesce(f"_nin_{c}", f"_ncar_{c}").alias(f"_next_{c}") for c in cols],
+        *[F.expr(f"lag({_q(f'_lo_{c}')}, 1) IGNORE NULLS {over}").alias(f"_pc_o_{c}") for c in cols],
+        *[F.expr(f"lag({_q(f'_lv_{c}')}, 1) IGNORE NULLS {over}").alias(f"_pc_v_{c}") for c in cols],
+        *[F.expr(f"lead({_q(f'_fo_{c}')}, 1) IGNORE NULLS {over}").alias(f"_nc_o_{c}") for c in cols],
+        *[F.expr(f"lead({_q(f'_fv_{c}')}, 1) IGNORE NULLS {over}").alias(f"_nc_v_{c}") for c in cols],
     )
+    out = df.select("*", *in_chunk).join(carried, part, "left")
+    pick = []
+    for c in cols:
+        inside_p = F.col(f"_pi_o_{c}").isNotNull()
+        inside_n = F.col(f"_ni_o_{c}").isNotNull()
+        pick += [
+            F.when(inside_p, F.col(f"_pi_o_{c}")).otherwise(F.col(f"_pc_o_{c}")).alias(f"_p_o_{c}"),
+            F.when(inside_p, F.col(f"_pi_v_{c}")).otherwise(F.col(f"_pc_v_{c}")).alias(f"_p_v_{c}"),
+            F.when(inside_n, F.col(f"_ni_o_{c}")).otherwise(F.col(f"_nc_o_{c}")).alias(f"_n_o_{c}"),
+            F.when(inside_n, F.col(f"_ni_v_{c}")).otherwise(F.col(f"_nc_v_{c}")).alias(f"_n_v_{c}"),
+        ]
+    return out.select(*df.columns, *pick)
 
 
 def positions_by_bucket(

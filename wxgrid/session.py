@@ -51,11 +51,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/wxgrid/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Cut the lineage of a table several later branches read: a reliable checkpoint.
+def materialize(df, name: str = "stage"):
+    """Cut the lineage of a table that several later branches read by writing it once.
 
-    The rows are written once to the shared checkpoint folder, so each branch reads them instead
-    of recomputing the whole plan, and a lost executor costs a re-read, not a recomputation.
+    The rows go to a Parquet table in a fresh folder under the shared checkpoint folder and are
+    read back, so each branch scans them instead of recomputing the whole plan, and a lost
+    executor costs a re-read rather than a recomputation. Parquet is columnar and compressed,
+    which makes this cheaper than an RDD checkpoint of the same rows.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
