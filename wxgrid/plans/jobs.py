@@ -39,7 +39,8 @@ def _typed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _collapsed(spark: SparkSession, root: str) -> DataFrame:
-    return clean.collapse_timestamps(_typed(spark, root))
+    # Read by several branches (slot statistics, the slot filter, sun times): written once.
+    return materialize(clean.collapse_timestamps(_typed(spark, root)), "collapsed")
 
 
 def _filtered(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +54,8 @@ def _hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _grid(spark: SparkSession, root: str) -> DataFrame:
-    return hourly.regular_grid(hourly.drop_repeated_vectors(_hourly(spark, root)))
+    kept = materialize(hourly.drop_repeated_vectors(_hourly(spark, root)), "kept")
+    return hourly.regular_grid(kept)
 
 
 def _filled(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +63,7 @@ def _filled(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _filled_intended(spark: SparkSession, root: str) -> DataFrame:
-    grid = hourly.regular_grid(_hourly(spark, root))
+    grid = hourly.regular_grid(materialize(_hourly(spark, root), "hourly"))
     return hourly.interpolate_gaps(grid, limit=24, gap_policy="whole", skip=NOT_INTERPOLATED)
 
 

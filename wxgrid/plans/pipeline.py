@@ -31,6 +31,7 @@ from wxgrid.operators.hourly import (
 from wxgrid.operators.stations import dominant_station
 from wxgrid.operators.sun import attach_sun_times, sun_times
 from wxgrid.schema import MEASURES, NOT_INTERPOLATED, short_name
+from wxgrid.session import materialize
 from wxgrid.sources.observations import typed_observations
 
 PRESETS = ("as_coded", "intended")
@@ -97,12 +98,14 @@ def run_stages(raw: DataFrame, preset: str = "as_coded", keys: Sequence[str] = (
     if o.merge_delivery:
         raw = relabel_by_delivery(raw, extra)
     typed = typed_observations(raw, extra)
-    collapsed = collapse_timestamps(typed, keys)
+    # The collapsed rows and the kept hours are each read by several branches; writing them once
+    # under the checkpoint folder avoids recomputing the plan below them and cuts lineage.
+    collapsed = materialize(collapse_timestamps(typed, keys), "collapsed")
     sun = sun_times(collapsed, keys)
     slots = sparse_slots(collapsed, keys, o.max_null_share, bases=(o.sparse_basis,))
     filtered = drop_sparse_slots(collapsed, slots, keys)
     hourly = resample_hourly(filtered, keys)
-    kept = drop_repeated_vectors(hourly, keys) if o.drop_repeats else hourly
+    kept = materialize(drop_repeated_vectors(hourly, keys) if o.drop_repeats else hourly, "kept")
     grid = regular_grid(kept, keys)
     filled = interpolate_gaps(grid, keys, limit=o.limit, gap_policy=o.gap_policy, skip=o.skip)
     missing = missing_hours(typed, keys, alignments=(o.flag_alignment,))

@@ -150,6 +150,9 @@ def typed_observations(raw: DataFrame, extra_keys=()) -> DataFrame:
             "ts",
             *trimmed_values(),
         )
+        # One shuffle on (station, time) serves both the distinct here and the per-timestamp
+        # collapse that usually follows; the key has no hot value.
+        .repartition(*extra_keys, "station", "ts")
         .distinct()
     )
     return distinct_rows.select(*extra_keys, "station", "ts", *[parse_number(c).alias(c) for c in VALUE_COLUMNS])
