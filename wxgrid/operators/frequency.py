@@ -260,17 +260,7 @@ def upsample(
     anchored = lab.join(hv, [*keys, "h"], "left")
     fill = [m for m in measures if m not in skip]
     nb = known_neighbours(anchored, keys, "_m", fill)
-    cols = []
-    for m in measures:
-        if m in skip:
-            cols.append(F.col(m))
-            continue
-        t0, v0 = F.col(f"_p_o_{m}"), F.col(f"_p_v_{m}")
-        t1, v1 = F.col(f"_n_o_{m}"), F.col(f"_n_v_{m}")
-        line = v0 + (v1 - v0) * (F.col("_m") - t0).cast("double") / (t1 - t0).cast("double")
-        cols.append(
-            F.when(F.col(m).isNotNull(), F.col(m)).when(t0.isNotNull() & t1.isNotNull(), line).when(t0.isNotNull(), v0).alias(m)
-        )
+    cols = _upsampled_values(measures, skip)
     return nb.select(*keys, from_minutes("_m").alias("ts"), *cols)
 
 
@@ -282,7 +272,11 @@ def upsample_many(
     keep_gaps: bool = False,
     skip: Sequence[str] = (),
 ) -> DataFrame:
-    """upsample for several steps, with a ``step_minutes`` column; materialise ``hourly`` first."""
+    """upsample for several steps, with a ``step_minutes`` column; materialise ``hourly`` first.
+
+    Each step is its own plan over the same hourly table. (Stacking the label grids of all steps
+    into one interpolation pass measured slower: the finest grid dominates every chunk.)
+    """
     frames = [
         upsample(hourly, step, keys, measures, keep_gaps, skip).withColumn("step_minutes", F.lit(step).cast("int"))
         for step in steps
@@ -293,6 +287,21 @@ def upsample_many(
     return out.select(*keys, "step_minutes", "ts", *measures)
 
 
+def _upsampled_values(measures: Sequence[str], skip: Sequence[str]) -> list[F.Column]:
+    cols = []
+    for m in measures:
+        if m in skip:
+            cols.append(F.col(m))
+            continue
+        t0, v0 = F.col(f"_p_o_{m}"), F.col(f"_p_v_{m}")
+        t1, v1 = F.col(f"_n_o_{m}"), F.col(f"_n_v_{m}")
+        line = v0 + (v1 - v0) * (F.col("_m") - t0).cast("double") / (t1 - t0).cast("double")
+        cols.append(
+            F.when(F.col(m).isNotNull(), F.col(m)).when(t0.isNotNull() & t1.isNotNull(), line).when(t0.isNotNull(), v0).alias(m)
+        )
+    return cols
+
+
 def to_frequency(hourly: DataFrame, frequency: str, keys: Sequence[str] = KEYS, measures: Sequence[str] = MEASURES,
                  keep_gaps: bool = False, skip: Sequence[str] = ()) -> DataFrame:
     """The hourly series at another frequency; the operator is chosen while the plan is built.

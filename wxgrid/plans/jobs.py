@@ -38,28 +38,29 @@ def _typed(spark: SparkSession, root: str) -> DataFrame:
     return obs.typed_observations(_raw(spark, root))
 
 
-def _collapsed(spark: SparkSession, root: str) -> DataFrame:
+def _collapsed(spark: SparkSession, root: str, typed: DataFrame | None = None) -> DataFrame:
     # Read by several branches (slot statistics, the slot filter, sun times): written once.
-    return materialize(clean.collapse_timestamps(_typed(spark, root)), "collapsed")
+    t = _typed(spark, root) if typed is None else typed
+    return materialize(clean.collapse_timestamps(t), "collapsed")
 
 
-def _filtered(spark: SparkSession, root: str) -> DataFrame:
-    c = _collapsed(spark, root)
+def _filtered(spark: SparkSession, root: str, typed: DataFrame | None = None) -> DataFrame:
+    c = _collapsed(spark, root, typed)
     slots = clean.sparse_slots(c, bases=("all",))
     return clean.drop_sparse_slots(c, slots)
 
 
-def _hourly(spark: SparkSession, root: str) -> DataFrame:
-    return hourly.resample_hourly(_filtered(spark, root))
+def _hourly(spark: SparkSession, root: str, typed: DataFrame | None = None) -> DataFrame:
+    return hourly.resample_hourly(_filtered(spark, root, typed))
 
 
-def _grid(spark: SparkSession, root: str) -> DataFrame:
-    kept = materialize(hourly.drop_repeated_vectors(_hourly(spark, root)), "kept")
+def _grid(spark: SparkSession, root: str, typed: DataFrame | None = None) -> DataFrame:
+    kept = materialize(hourly.drop_repeated_vectors(_hourly(spark, root, typed)), "kept")
     return hourly.regular_grid(kept)
 
 
-def _filled(spark: SparkSession, root: str) -> DataFrame:
-    return hourly.interpolate_gaps(_grid(spark, root), limit=24)
+def _filled(spark: SparkSession, root: str, typed: DataFrame | None = None) -> DataFrame:
+    return hourly.interpolate_gaps(_grid(spark, root, typed), limit=24)
 
 
 def _filled_intended(spark: SparkSession, root: str) -> DataFrame:
@@ -354,8 +355,9 @@ def export_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _described(spark: SparkSession, root: str) -> DataFrame:
-    src = quality.describe_measures(_typed(spark, root)).withColumn("stage", F.lit("source"))
-    prc = quality.describe_measures(_filled(spark, root)).withColumn("stage", F.lit("processed"))
+    typed = materialize(_typed(spark, root), "typed")
+    src = quality.describe_measures(typed).withColumn("stage", F.lit("source"))
+    prc = quality.describe_measures(_filled(spark, root, typed)).withColumn("stage", F.lit("processed"))
     return src.unionByName(prc)
 
 
