@@ -62,4 +62,4 @@ def materialize(df, name: str = "stage"):
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
