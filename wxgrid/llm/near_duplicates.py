@@ -9,6 +9,7 @@ slots are filled: one visit suffices for most documents, and estimates vary less
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,13 +21,14 @@ from wxgrid.llm.components import components
 from wxgrid.llm.words import Words, mix, word_slices
 from wxgrid.session import materialize
 
-BAND_ROWS = 4
+SLOTS = 96
+BAND_ROWS = (4, 16)
 MISS = 1e-5
 _U = np.uint64
 _FRACTION = 25
 
 
-def band_count(similarity: float, rows: int = BAND_ROWS, miss: float = MISS) -> int:
+def band_count(similarity: float, rows: int, miss: float = MISS) -> int:
     """Bands after which a pair of exactly this similarity is missed with a chance of ``miss`` at most."""
     return max(1, math.ceil(math.log(miss) / math.log1p(-min(similarity, 0.999) ** rows)))
 
@@ -69,7 +71,7 @@ def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     return shingles, text, np.searchsorted(text, np.arange(len(words.bounds)))
 
 
-def _sketch(width: int, bands: int):
+def _sketch(width: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, to, words in word_slices(batch.column("text")):
@@ -78,9 +80,9 @@ def _sketch(width: int, bands: int):
                 total = np.zeros(len(shingles) + 1, _U)
                 np.cumsum(mix(shingles ^ _U(0xA5A5A5A5)), out=total[1:])
                 node = mix(total[bounds[1:]] - total[bounds[:-1]] + sizes.astype(_U)).view(np.int64)
-                signed = signatures(shingles, text, n, bands * BAND_ROWS)
+                signed = signatures(shingles, text, n, SLOTS)
                 flat = pa.array(signed.view(np.int32).ravel())
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * (bands * BAND_ROWS)), flat)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * SLOTS), flat)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, n), batch.column("text_hash").slice(at, n), pa.array(sizes), pa.array(node, mask=sizes == 0), lists],
                     ["doc_id", "text_hash", "n_shingles", "node", "signature"],
@@ -119,18 +121,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     groups of copies cost one comparison and all point to their smallest id; a null doc_id is never a
     component's id unless the component has no other, and is then kept.
 
-    In every band bucket, all members are compared with a leader; buckets that still join different
-    components get eight times as many leaders in the next turn, until no pair is left to compare.
-    Large groups of near copies thus need about one comparison a document, and no link is lost.
+    In every band bucket, all members are compared with one leader, the member that meets most others.
+    Nodes whose buckets still hold several components are banded again with four times as many slots
+    a band, which parts the copies of one original that differ too much from each other. Comparisons
+    thus grow with the number of documents, never with the square of a group. A pair at the very
+    threshold goes unseen with a chance of about 1e-5; found pairs are verified on their full sets.
     """
-    bands = band_count(percent / 100)
     schema = "doc_id long, text_hash long, n_shingles long, node long, signature array<int>"
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    sketches = materialize(read.mapInArrow(_sketch(width, bands), schema), "sketches")
+    sketches = materialize(read.mapInArrow(_sketch(width), schema), "sketches")
     nodes = materialize(
         sketches.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "signature")).alias("s")).select("node", "s.*"), "nodes"
     )
-    links = _links(read, nodes, width, percent, bands)
+    links = _links(read, nodes, width, percent)
     roots = nodes.select("node", "doc_id").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = roots.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = roots.join(smallest, "root").select("node", "component_id")
@@ -139,36 +142,45 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _links(read: DataFrame, nodes: DataFrame, width: int, percent: int, bands: int) -> DataFrame:
+def _bands(slots: int, rows: int, similarity: float) -> list[list[int]]:
+    """Signature slots of each band: random orders of all slots, cut into runs of ``rows``."""
+    order, bands = random.Random(rows), []
+    while len(bands) < band_count(similarity, rows):
+        mixed = order.sample(range(slots), slots)
+        bands += [mixed[at : at + rows] for at in range(0, slots - rows + 1, rows)]
+    return bands
+
+
+def _links(read: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """Verified links (a, b) that join all nodes of each component."""
-    band = lambda k: F.xxhash64(F.lit(k), F.slice("signature", k * BAND_ROWS + 1, BAND_ROWS))
-    members = nodes.select("node", F.explode(F.array(*map(band, range(bands)))).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = materialize(members.join(shared, "bucket"), "buckets")
-    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
-    same = read["text_hash"].eqNullSafe(wanted["text_hash"]) & read["doc_id"].eqNullSafe(wanted["doc_id"])
-    texts = materialize(read.join(wanted, same).select("node", "text", "signature").dropDuplicates(["node"]), "texts")
-    signed = texts.select("node", "signature")
+    similarity, texts, found = percent / 100, None, None
+    slots = SLOTS
     # An estimate so far below the threshold has a chance under one in a million.
-    slots = bands * BAND_ROWS
-    least = int(slots * (percent / 100 - 5 * math.sqrt(percent / 100 * (1 - percent / 100) / slots)))
+    least = int(slots * (similarity - 5 * math.sqrt(similarity * (1 - similarity) / slots)))
     alike = F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda x: x))
-    found, leaders = None, 1
-    while True:
-        slot = F.pmod(F.xxhash64("node", F.lit(leaders)), F.lit(leaders))
-        leading = members.groupBy("bucket", slot.alias("slot")).agg(F.min("node").alias("a")).select("bucket", "a")
-        pairs = members.withColumnRenamed("node", "b").join(leading, "bucket").where("a <> b")
+    open_nodes = nodes.select("node", "signature", F.col("node").alias("root"))
+    for rows in BAND_ROWS:
+        bands = F.lit(_bands(slots, rows, similarity))
+        keys = F.transform(bands, lambda band, k: F.xxhash64(k, F.transform(band, lambda at: F.get("signature", at))))
+        members = open_nodes.select("node", "root", F.explode(keys).alias("bucket"))
+        shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("bucket", "n")
+        members = materialize(members.join(shared, "bucket"), "buckets")
+        if texts is None:
+            wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
+            same = read["text_hash"].eqNullSafe(wanted["text_hash"]) & read["doc_id"].eqNullSafe(wanted["doc_id"])
+            texts = materialize(read.join(wanted, same).select("node", "text", "signature").dropDuplicates(["node"]), "texts")
+        # The original of many near copies meets most of them, in most buckets: it leads them all.
+        met = members.groupBy("node").agg(F.sum("n").alias("met"))
+        leading = members.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node", "root")).alias("a")).select("bucket", F.col("a.node").alias("a"), F.col("a.root").alias("root_a"))
+        pairs = members.withColumnRenamed("node", "b").join(leading, "bucket").where("root <> root_a")
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        signed = texts.select("node", "signature")
         pairs = pairs.join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b").where(alike >= least).select("a", "b")
-        pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+        text = texts.select("node", "text")
+        pairs = pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
         new = materialize(pairs.mapInArrow(_verify(width, percent), "a long, b long"), "verified")
         found = new if found is None else found.unionByName(new)
-        # Leaders have met all members of their bucket. The others need another turn while they lie in
-        # several components.
-        rest = members.join(leading.withColumnRenamed("a", "node"), ["bucket", "node"], "left_anti")
-        placed = rest.join(components(found), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        placed = members.select("node", "bucket").join(components(found), "node", "left").withColumn("root", F.coalesce("root", "node"))
         split = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("bucket")
-        members = materialize(rest.join(split, "bucket", "left_semi"), "buckets")
-        if members.groupBy("bucket").count().where("count > 1").isEmpty():
-            return found
-        leaders *= 8
+        open_nodes = placed.join(split, "bucket", "left_semi").select("node", "root").distinct().join(signed, "node")
+    return found
