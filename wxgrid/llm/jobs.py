@@ -3,12 +3,67 @@ tables and returns a DataFrame."""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wxgrid.llm.chat import format_turns, read_back, text_parts
+from wxgrid.llm.mixing import mix_sources, words_taken
 from wxgrid.llm.near_duplicates import near_duplicates
+from wxgrid.llm.nearest import nearest
+from wxgrid.llm.top_products import top_products
+from wxgrid.llm.pieces import decode_pieces, encode_pieces
+from wxgrid.llm.token_files import read_token_files, write_token_files
+from wxgrid.llm.vectors import is_finite
+from wxgrid.session import work_dir
 from wxgrid.sources.tables import read_table
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """Content of a tokenizer's file in ``folder``, or in the folder that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What the formatted conversations say when read back; ``turns`` has conv_id, turn, role and text."""
+    return read_back(format_turns(turns.withColumn("parts", text_parts(F.col("text")))))
+
+
+def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document, and the text that they decode to."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = tokenizer_file("piece_bpe_32k.model")
+    return decode_pieces(encode_pieces(documents, model).drop("text"), model)
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids lie in binary files of the whole corpus, with a checksum of them."""
+    path = work_dir(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json").decode(), 2, path)
+    return read_token_files(spark, path)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of the sources takes."""
+    return words_taken(mix_sources(read_table(spark, folder, "documents"))).drop("source")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents share at least 85% of their three-word shingles, directly or through others."""
     return near_duplicates(read_table(spark, folder, "documents"), width=3, percent=85)
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product of components in 64ths."""
+    embeddings = read_table(spark, folder, "embeddings").where(is_finite(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    vectors = embeddings.select("vec_id", whole.alias("vector"))
+    return top_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector, the 10 nearest others found."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest(vectors.where("vec_id % 100 = 0"), vectors, k=10)
