@@ -7,8 +7,8 @@ with another weighs 0 if merging their joined characters by the model's scores g
 again, else infinity. Byte-pair merges leave exactly one path of finite weight, so the shortest path in
 the tropical semiring (sums along a path, minimum over paths) is the model's own encoding.
 
-No piece holds a space after another character, so paths can be cut before each run of spaces. The
-path through such a word is remembered, up to KNOWN_WORDS at a time.
+No piece holds a space after another character, or letters beside other characters, so paths can be cut
+there, and the paths through frequent words are remembered.
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-KNOWN_WORDS = 200_000
+from wxgrid.llm.memory import WordMemory
+
 KNOWN_PAIRS = 500_000
-LONG_WORD = 64
 SPACE = "▁"
-_WORD = re.compile(r"\n| *[^ \n]+| +")
+# Letters, or other characters, with the spaces before them. \w also holds superscripts and fractions.
+_WORD = re.compile(r" *[^\W\d_²³¹¼½¾]+| *(?:[^\w ]|[\d_²³¹¼½¾])+| +")
 _INFINITE = float("inf")
 
 
@@ -50,7 +51,9 @@ class Transducer:
         for b, i in bytes_.items():
             self.surface[i] = bytes([b])
         self.weights: dict[tuple[str, str], float] = {}
-        self.known: dict[str, bytes] = {}
+        if not all(_WORD.fullmatch(piece.replace(SPACE, " ")) for piece in self.pieces):
+            raise ValueError("the model has pieces that hold letters beside other characters, or inner spaces")
+        self.memory = WordMemory(lambda words: [np.array(self.path(word.replace(" ", SPACE)), "<i4").tobytes() for word in words])
 
     def merged(self, text: str) -> list[str]:
         """The pieces left when the best-scored neighbours, leftmost first, merge for as long as any can."""
@@ -64,27 +67,29 @@ class Transducer:
 
     def weight(self, last: str, piece: str) -> float:
         """The weight of following ``last`` (empty at the start and after bytes) with ``piece``."""
-        found = self.weights.get((last, piece))
-        if found is None:
-            if len(self.weights) >= KNOWN_PAIRS:
-                self.weights.clear()
-            found = 0.0 if self.merged(last + piece) == [x for x in (last, piece) if x] else _INFINITE
-            self.weights[last, piece] = found
+        if len(self.weights) >= KNOWN_PAIRS:
+            self.weights.clear()
+        found = 0.0 if self.merged(last + piece) == [x for x in (last, piece) if x] else _INFINITE
+        self.weights[last, piece] = found
         return found
 
     def path(self, text: str) -> list[int]:
         """Ids on the shortest path through the transducer composed with ``text``."""
-        states: list[tuple[float, str, int] | None] = [(0.0, "", -1)]
+        states: list[tuple[float, str, int]] = [(0.0, "", -1)]
+        pieces, weights = self.pieces, self.weights
         for end in range(1, len(text) + 1):
-            best = None
+            best = (_INFINITE, "", end - 1)
             if text[end - 1] not in self.characters:
                 best = (states[end - 1][0], "", end - 1)
-            else:
-                for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
-                    if (state := states[start]) and (piece := text[start:end]) in self.pieces:
-                        total = state[0] + self.weight(state[1], piece)
-                        if total < (best[0] if best else _INFINITE):
-                            best = (total, piece, start)
+            for start in range(max(0, end - self.longest), end):
+                piece = text[start:end]
+                if piece in pieces and states[start][0] < best[0]:
+                    last = states[start][1]
+                    total = states[start][0] + (weights[last, piece] if (last, piece) in weights else self.weight(last, piece))
+                    if total < best[0]:
+                        best = (total, piece, start)
+                        if not total:
+                            break
             states.append(best)
         ids, end = [], len(text)
         while end:
@@ -97,17 +102,7 @@ class Transducer:
         """The ids of a text as little-endian 32-bit integers; none for an empty text."""
         if not text:
             return b""
-        known, out = self.known, []
-        for word in _WORD.findall(" " + text.replace(SPACE, " ")):
-            ids = known.get(word)
-            if ids is None:
-                ids = np.array(self.path(word.replace(" ", SPACE)), "<i4").tobytes()
-                if len(word) <= LONG_WORD:
-                    if len(known) >= KNOWN_WORDS:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        return self.memory.join(_WORD.findall(" " + text.replace(SPACE, " ")))
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, without the space that the normaliser put before it."""

@@ -9,8 +9,10 @@ other columns are the chunk index: which documents are in it, how long each is,
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from wxgrid.llm.memory import WordMemory
+
 CHUNK_IDS = 1 << 18
 BLOCK_IDS = 1 << 16
-KNOWN_WORDS = 200_000
 CHUNKS = "shard int, first long, doc_ids array<long>, lengths array<long>, bits boolean, blocks array<array<binary>>"
 DOCUMENTS = "shard int, first long, doc_id long, n_tokens long, ids_crc32 long"
 
@@ -49,27 +52,21 @@ def from_planes(planes: list[bytes], bits: bool) -> np.ndarray:
     return ids
 
 
-class WordEncoder:
+@lru_cache(1)
+def word_encoder(definition: str) -> WordMemory:
     """Ids of whole texts, looked up a word at a time.
 
     For tokenizers that drop white space and never join characters across it, a text's ids are those of
-    its words in order, so a word needs the tokenizer only when first seen. The memory is emptied when
-    it holds KNOWN_WORDS words.
+    its words in order, so a word needs the tokenizer only when it hasn't been met lately.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+    tokenizer = Tokenizer.from_str(definition)
+    return WordMemory(lambda words: [np.array(found.ids, "<u4").tobytes() for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        if new := list(set(words) - self.known.keys()):
-            if len(self.known) > KNOWN_WORDS:
-                self.known, new = {}, list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+def encode_text(definition: str, text: str) -> bytes:
+    """The ids of a text as little-endian unsigned 32-bit integers."""
+    return word_encoder(definition).join(text.replace("\n", " ").split(" "))
 
 
 def _chunks(definition: str, end_id: int, bits: bool):
@@ -81,13 +78,13 @@ def _chunks(definition: str, end_id: int, bits: bool):
         return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(row.values(), kinds, strict=True)], list(row))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(definition), np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4").tobytes()
         shard, first, held = TaskContext.get().partitionId(), 0, 0
         doc_ids, parts = [], []
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
                 doc_ids.append(doc_id.as_py())
-                parts.append(encoder.encode(text.as_py() or "") + end)
+                parts.append(encode_text(definition, text.as_py() or "") + end)
                 held += len(parts[-1]) // 4
                 if held >= CHUNK_IDS:
                     yield pack(shard, first, doc_ids, parts)
