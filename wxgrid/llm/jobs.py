@@ -16,6 +16,7 @@ from wxgrid.llm.nearest import nearest
 from wxgrid.llm.top_products import top_products
 from wxgrid.llm.pieces import decode_pieces, encode_pieces
 from wxgrid.llm.token_files import read_token_files, write_token_files
+from wxgrid.llm.toxicity import fit_examples, held_out, score_toxicity
 from wxgrid.llm.vectors import is_finite
 from wxgrid.session import work_dir
 from wxgrid.sources.tables import read_table
@@ -67,3 +68,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth vector, the 10 nearest others found."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return nearest(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by the nearest examples among four fifths of the labelled ones."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels")
+    scored = score_toxicity(documents, fit_examples(documents, labels.where(~held_out(5))))
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
