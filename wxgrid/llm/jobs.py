@@ -15,6 +15,7 @@ from wxgrid.llm.near_duplicates import near_duplicates
 from wxgrid.llm.nearest import nearest
 from wxgrid.llm.top_products import top_products
 from wxgrid.llm.pieces import decode_pieces, encode_pieces
+from wxgrid.llm.suffix_tree import score_texts
 from wxgrid.llm.token_files import read_token_files, write_token_files
 from wxgrid.llm.toxicity import fit_examples, held_out, score_toxicity
 from wxgrid.llm.vectors import is_finite
@@ -76,3 +77,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels")
     scored = score_toxicity(documents, fit_examples(documents, labels.where(~held_out(5))))
     return scored.select("doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to a model of nine tenths of the documents."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_texts(documents.withColumn("learn", ~held_out(10)))
+    return scored.select("doc_id", held_out(10).alias("held_out"), *scored.columns[1:])
