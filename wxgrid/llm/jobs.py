@@ -14,6 +14,7 @@ from wxgrid.llm.mixing import mix_sources, words_taken
 from wxgrid.llm.near_duplicates import near_duplicates
 from wxgrid.llm.nearest import nearest
 from wxgrid.llm.top_products import top_products
+from wxgrid.llm.passages import repeated_passages
 from wxgrid.llm.pieces import decode_pieces, encode_pieces
 from wxgrid.llm.suffix_tree import score_texts
 from wxgrid.llm.token_files import read_token_files, write_token_files
@@ -84,3 +85,8 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     scored = score_texts(documents.withColumn("learn", ~held_out(10)))
     return scored.select("doc_id", held_out(10).alias("held_out"), *scored.columns[1:])
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too."""
+    return repeated_passages(read_table(spark, folder, "documents"))
