@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-KNOWN_CHARACTERS = 4_000_000
+KNOWN_CHARACTERS = 6_000_000
 WORD_OVERHEAD = 6
 
 

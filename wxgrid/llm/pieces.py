@@ -45,11 +45,13 @@ class Transducer:
         self.characters = set("".join(self.pieces))
         bytes_ = {int(source.id_to_piece(i)[1:-1], 16): i for i in every if source.is_byte(i)}
         self.byte_ids = [bytes_[b] for b in range(256)]
-        self.surface = [b""] * len(every)
+        surface = [b""] * len(every)
         for piece, i in self.pieces.items():
-            self.surface[i] = piece.replace(SPACE, " ").encode()
+            surface[i] = piece.replace(SPACE, " ").encode()
         for b, i in bytes_.items():
-            self.surface[i] = bytes([b])
+            surface[i] = bytes([b])
+        self.bytes, self.lengths = np.frombuffer(b"".join(surface), np.uint8), np.array([len(x) for x in surface])
+        self.starts = np.concatenate([[0], np.cumsum(self.lengths)[:-1]])
         self.weights: dict[tuple[str, str], float] = {}
         if not all(_WORD.fullmatch(piece.replace(SPACE, " ")) for piece in self.pieces):
             raise ValueError("the model has pieces that hold letters beside other characters, or inner spaces")
@@ -57,13 +59,16 @@ class Transducer:
 
     def merged(self, text: str) -> list[str]:
         """The pieces left when the best-scored neighbours, leftmost first, merge for as long as any can."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self.score.get(a + b, -_INFINITE), -k) for k, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-            if score == -_INFINITE:
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
-        return parts
+        parts, score = list(text), self.score
+        while True:
+            best, at = -_INFINITE, -1
+            for k in range(len(parts) - 1):
+                found = score.get(parts[k] + parts[k + 1], -_INFINITE)
+                if found > best:
+                    best, at = found, k
+            if at < 0:
+                return parts
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def weight(self, last: str, piece: str) -> float:
         """The weight of following ``last`` (empty at the start and after bytes) with ``piece``."""
@@ -74,29 +79,33 @@ class Transducer:
         return found
 
     def path(self, text: str) -> list[int]:
-        """Ids on the shortest path through the transducer composed with ``text``."""
-        states: list[tuple[float, str, int]] = [(0.0, "", -1)]
-        pieces, weights = self.pieces, self.weights
-        for end in range(1, len(text) + 1):
-            best = (_INFINITE, "", end - 1)
-            if text[end - 1] not in self.characters:
-                best = (states[end - 1][0], "", end - 1)
-            for start in range(max(0, end - self.longest), end):
-                piece = text[start:end]
-                if piece in pieces and states[start][0] < best[0]:
-                    last = states[start][1]
-                    total = states[start][0] + (weights[last, piece] if (last, piece) in weights else self.weight(last, piece))
-                    if total < best[0]:
-                        best = (total, piece, start)
-                        if not total:
-                            break
-            states.append(best)
-        ids, end = [], len(text)
-        while end:
-            _, piece, start = states[end]
-            ids += [self.pieces[piece]] if piece else [self.byte_ids[b] for b in reversed(text[start:end].encode())]
-            end = start
-        return ids[::-1]
+        """Ids on the shortest path through the transducer composed with ``text``.
+
+        As arcs weigh 0 or infinity, the first path found to the end is the shortest. Long pieces are tried
+        first. All paths to a place end in the same piece, so a place from which none goes on is given up.
+        """
+        pieces, weights, size = self.pieces, self.weights, len(text)
+        at, last, taken, closed = 0, "", [], set()
+        while at < size:
+            if text[at] not in self.characters:
+                taken.append((at, last))
+                at, last = at + 1, ""
+                continue
+            for end in range(min(size, at + self.longest), at, -1):
+                piece = text[at:end]
+                if piece in pieces and end not in closed:
+                    if not (weights[last, piece] if (last, piece) in weights else self.weight(last, piece)):
+                        taken.append((at, last))
+                        at, last = end, piece
+                        break
+            else:
+                closed.add(at)
+                at, last = taken.pop()
+        ids, ends = [], [start for start, _ in taken[1:]] + [size]
+        for (start, _), end in zip(taken, ends, strict=True):
+            piece = text[start:end]
+            ids += [pieces[piece]] if piece in pieces else [self.byte_ids[b] for b in piece.encode()]
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers; none for an empty text."""
@@ -104,9 +113,15 @@ class Transducer:
             return b""
         return self.memory.join(_WORD.findall(" " + text.replace(SPACE, " ")))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some ids, without the space that the normaliser put before it."""
-        return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of ids, without the space that the normaliser put before each."""
+        flat = ids.flatten().to_numpy()
+        length = self.lengths[flat]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        data = self.bytes[np.repeat(self.starts[flat] - ends[:-1], length) + np.arange(ends[-1])].tobytes()
+        bounds = ends[np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])].tolist()
+        texts = [data[a + 1 : b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:], strict=False)]
+        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
 
 @lru_cache(1)
@@ -131,7 +146,7 @@ def _decode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.Reco
     for batch in batches:
         for at in range(0, len(batch), 256):
             rows = batch.slice(at, 256)
-            decoded = pa.array([None if ids.as_py() is None else transducer.decode(ids.as_py()) for ids in rows.column("ids")], pa.string())
+            decoded = transducer.decode(rows.column("ids"))
             yield pa.RecordBatch.from_arrays([*rows.columns, decoded], [*rows.schema.names, "decoded"])
 
 

@@ -26,6 +26,7 @@ from wxgrid.llm.memory import WordMemory
 
 CHUNK_IDS = 1 << 18
 BLOCK_IDS = 1 << 16
+SIGNS = ".,;:!?)"
 CHUNKS = "shard int, first long, doc_ids array<long>, lengths array<long>, bits boolean, blocks array<array<binary>>"
 DOCUMENTS = "shard int, first long, doc_id long, n_tokens long, ids_crc32 long"
 
@@ -61,7 +62,23 @@ def word_encoder(definition: str) -> WordMemory:
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     tokenizer = Tokenizer.from_str(definition)
-    return WordMemory(lambda words: [np.array(found.ids, "<u4").tobytes() for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    plain = WordMemory(lambda words: [np.array(found.ids, "<u4").tobytes() for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    apart = tokenizer.encode("Ab.)", add_special_tokens=False).ids == [i for part in ("ab", ".)") for i in tokenizer.encode(part, add_special_tokens=False).ids]
+    if not apart:
+        return plain
+
+    def by_parts(words: list[str]) -> list[bytes]:
+        """Where case and the signs after a word don't change its ids, the many forms of a word are encoded once."""
+        parts = []
+        for word in words:
+            bare = word.rstrip(SIGNS)
+            if not bare or not bare[-1].isalnum() or "<" in word:
+                bare = word
+            parts.append((bare.lower() if bare.isascii() and "<" not in bare else bare, word[len(bare) :]))
+        plain.join([part for pair in parts for part in pair])
+        return [plain.young[bare] + plain.young[signs] for bare, signs in parts]
+
+    return WordMemory(by_parts)
 
 
 def encode_text(definition: str, text: str) -> bytes:
