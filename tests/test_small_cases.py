@@ -91,6 +91,14 @@ def test_business_day_and_quarter_labels(spark):
     assert [r.ts.date() for r in q] == [dt.date(2024, 3, 31)]
 
 
+def test_month_multiples_end_at_their_label(spark):
+    s = series(spark, [float(d) for d in range(91) for _ in range(24)])  # 1 January to 31 March
+    two = frequency.downsample_calendar(s, "M", 2, measures=["HourlyDryBulbTemperature"]).orderBy("ts").collect()
+    assert [(r.ts.date(), r.HourlyDryBulbTemperature) for r in two] == [(dt.date(2024, 1, 31), 15.0), (dt.date(2024, 3, 31), 60.5)]
+    start = frequency.downsample_calendar(s, "MS", 2, measures=["HourlyDryBulbTemperature"]).orderBy("ts").collect()
+    assert [(r.ts.date(), r.HourlyDryBulbTemperature) for r in start] == [(dt.date(2024, 1, 1), 29.5), (dt.date(2024, 3, 1), 75.0)]
+
+
 def test_number_parsing_rejects_flags(spark):
     texts = ["+0.03", "T", "0.02s", "5f", "NaN", "1e3", " 7 ", ".5", "5.", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

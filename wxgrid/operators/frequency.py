@@ -175,7 +175,8 @@ def downsample_calendar(
     'W' the Sunday ending its Monday-to-Sunday week; 'M'/'ME' the month's last day; 'Q'/'QE' the
     quarter's last day; 'Y' 31 December; 'MS' and 'QS' the first day; 'B' the day itself on
     weekdays and the Friday before on weekends. For a multiple such as '2M', the first label is
-    that of the period holding the station's first row and later labels are ``n`` periods apart.
+    that of the period holding the station's first row and later labels are ``n`` periods apart; a
+    label at a period's end closes its ``n`` periods, one at the start opens them.
     Labels are midnight timestamps.
     """
     if alias not in CALENDAR_ALIASES:
@@ -184,8 +185,9 @@ def downsample_calendar(
     df = hourly.withColumn("_p", _calendar_period(alias, d))
     if n > 1:
         first = df.groupBy(*keys).agg(F.min("_p").alias("_p0"))
+        to_label = F.floor if alias in ("MS", "QS", "B") else F.ceil
         df = df.join(first, list(keys)).withColumn(
-            "_p", F.col("_p0") + F.floor((F.col("_p") - F.col("_p0")) / n).cast("long") * n
+            "_p", F.col("_p0") + to_label((F.col("_p") - F.col("_p0")) / n).cast("long") * n
         )
     out = df.groupBy(*keys, "_p").agg(*[F.avg(m).alias(m) for m in measures])
     return out.select(*keys, midnight(_period_label(alias, F.col("_p"))).alias("ts"), *measures)

@@ -68,7 +68,7 @@ def parse_history_lines(lines: DataFrame) -> DataFrame:
         if i + 1 < len(HISTORY_FIELDS):
             raw = F.substring(F.col("line"), starts[i], starts[i + 1] - starts[i])
         else:
-            raw = F.substring(F.col("line"), starts[i], F.lit(1_000_000))
+            raw = F.substring(F.col("line"), starts[i], F.length("line"))
         fields.append(F.nullif(F.trim(raw), F.lit("")).alias(out))
     return data.select("line_no", *fields)
 
@@ -167,7 +167,7 @@ def station_keys(typed: DataFrame) -> DataFrame:
         .distinct()
         .select(
             "station",
-            F.when(F.length(s) >= 7, F.substring(s, 7, 1_000_000)).otherwise(F.lit("")).alias("wban"),
+            F.when(F.length(s) >= 7, F.substring(s, F.lit(7), F.length(s))).otherwise(F.lit("")).alias("wban"),
             F.when(F.length(s) > 4, F.substring(s, -4, 4)).otherwise(s).alias("call"),
         )
     )

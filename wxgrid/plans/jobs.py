@@ -138,8 +138,9 @@ def unparseable_values(spark: SparkSession, root: str) -> DataFrame:
     deduped = obs.dedupe_rows(_raw(spark, root)).drop("copies")
     out = work_dir(spark, "quarantine")
     write_partitioned(clean.coerce_numeric(deduped), f"{out}/clean", None)
-    write_partitioned(clean.rejected_values(deduped), f"{out}/rejected", "measure")
-    rejected = spark.read.parquet(f"{out}/rejected")
+    rejected = clean.rejected_values(deduped)
+    write_partitioned(rejected, f"{out}/rejected", "measure")
+    rejected = spark.read.schema(rejected.schema).parquet(f"{out}/rejected")
     return clean.unparseable_values(rejected).select("station", "measure", "token", "rows")
 
 
@@ -281,8 +282,13 @@ def downsample_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_history_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The station history sliced into its eleven text fields, one row per data line."""
-    return stations.parse_history_lines(Archive(spark, root).history_lines)
+    """The station history sliced into its eleven text fields, one row per data line.
+
+    The lines before the header, which define the fields, are written apart.
+    """
+    lines = Archive(spark, root).history_lines
+    stations.history_preamble(lines).write.parquet(f"{work_dir(spark, 'history')}/definitions")
+    return stations.parse_history_lines(lines)
 
 
 def identifiable_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -451,11 +457,14 @@ def clean_hourly_series_intended(spark: SparkSession, root: str) -> DataFrame:
 
 
 def to_frequency(spark: SparkSession, root: str) -> DataFrame:
-    """Route of each run request: files covered and how its frequency is produced."""
+    """Route of each run request: files covered and how its frequency is produced.
+
+    The written table also has the reason of each rejected request.
+    """
     from wxgrid.plans.requests import route_requests
 
     a = Archive(spark, root)
-    return route_requests(a.requests, a.files).select("request_id", "route", "files", "accepted")
+    return materialize(route_requests(a.requests, a.files), "request-routes").select("request_id", "route", "files", "accepted")
 
 
 def series_for_requests(spark: SparkSession, root: str) -> DataFrame:

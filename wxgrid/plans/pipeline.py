@@ -108,7 +108,7 @@ def run_stages(raw: DataFrame, preset: str = "as_coded", keys: Sequence[str] = (
     kept = materialize(drop_repeated_vectors(hourly, keys) if o.drop_repeats else hourly, "kept")
     grid = regular_grid(kept, keys)
     filled = interpolate_gaps(grid, keys, limit=o.limit, gap_policy=o.gap_policy, skip=o.skip)
-    missing = missing_hours(typed, keys, alignments=(o.flag_alignment,))
+    missing = missing_hours(collapsed, keys, alignments=(o.flag_alignment,))
     rounded = filled.select(*keys, "hour", "h", *[round_half_even(F.col(m), 2).alias(m) for m in MEASURES])
     with_sun = attach_sun_times(rounded, sun, keys, match=o.sun_match)
     flagged = flag_no_source(with_sun, missing, keys, alignment=o.flag_alignment)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxgrid.functions.parsing import round_half_even
 from wxgrid.operators import frequency as fq
 from wxgrid.plans.pipeline import run_stages
 from wxgrid.schema import MEASURES, short_name
@@ -97,5 +98,5 @@ def series_for_requests(spark: SparkSession, requests: DataFrame, files: DataFra
     done = routed.select("request_id", "route", "accepted", "reason").join(series, "request_id", "left")
     return done.select(
         "request_id", "route", "accepted", "reason", "frequency", "station", "ts",
-        *[F.round(F.col(m), 2).alias(short_name(m)) for m in MEASURES],
+        *[round_half_even(F.col(m), 2).alias(short_name(m)) for m in MEASURES],
     )

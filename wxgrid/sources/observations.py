@@ -105,10 +105,15 @@ def read_observation_files(spark: SparkSession, accepted: DataFrame) -> DataFram
         if c not in stacked.columns:
             stacked = stacked.withColumn(c, F.lit(None).cast("string"))
     paths = accepted.select(_normal_path(F.col("path")).alias("_file_path"), "file_id")
-    stacked = stacked.withColumn("_file_path", _normal_path(F.col("_file_path"))).join(paths, "_file_path")
+    stacked = stacked.withColumn("_file_path", _normal_path(_decoded(F.col("_file_path")))).join(paths, "_file_path")
     return read_observations(stacked.drop("_file_path"), accepted)
 
 
+def _decoded(uri: F.Column) -> F.Column:
+    """The path of a scanned file, whose metadata writes a space as %20; a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _normal_path(p: F.Column) -> F.Column:
     """A file path without its 'file:' scheme, so listed and scanned paths compare equal."""
     return F.regexp_replace(p, "^file:(//)?", "")
