@@ -81,9 +81,9 @@ def word_encoder(definition: str) -> WordMemory:
     return WordMemory(by_parts)
 
 
-def encode_text(definition: str, text: str) -> bytes:
+def encode_text(encoder: WordMemory, text: str) -> bytes:
     """The ids of a text as little-endian unsigned 32-bit integers."""
-    return word_encoder(definition).join(text.replace("\n", " ").split(" "))
+    return encoder.join(text.replace("\n", " ").split(" "))
 
 
 def _chunks(definition: str, end_id: int, bits: bool):
@@ -95,13 +95,13 @@ def _chunks(definition: str, end_id: int, bits: bool):
         return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(row.values(), kinds, strict=True)], list(row))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(definition), np.array([end_id], "<u4").tobytes()
         shard, first, held = TaskContext.get().partitionId(), 0, 0
         doc_ids, parts = [], []
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
                 doc_ids.append(doc_id.as_py())
-                parts.append(encode_text(definition, text.as_py() or "") + end)
+                parts.append(encode_text(encoder, text.as_py() or "") + end)
                 held += len(parts[-1]) // 4
                 if held >= CHUNK_IDS:
                     yield pack(shard, first, doc_ids, parts)
