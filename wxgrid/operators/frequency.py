@@ -8,15 +8,17 @@ quarter, year or business day.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxgrid.functions.timeaxis import from_days, from_minutes, midnight
-from wxgrid.operators.ordered import CHUNK_COL, explode_range, known_neighbours
+from wxgrid.operators.ordered import CHUNK_COL, chunk_of, known_neighbours
 from wxgrid.schema import MEASURES
 
 KEYS = ("station",)
@@ -209,19 +211,6 @@ def downsample_calendar_many(
     return out.select(*keys, "alias", midnight(label).alias("ts"), *measures)
 
 
-def _labels(hourly: DataFrame, step: int, keys: Sequence[str]) -> DataFrame:
-    """Label grid of one station: origin + k*step from the last label at or before the first hour to
-    the last label at or before the last hour, generated per chunk of label indexes."""
-    b = _origin_minutes(hourly, keys).select(
-        *keys,
-        "_origin",
-        F.floor((F.col("_first_m") - F.col("_origin")) / step).cast("long").alias("_lo"),
-        F.floor((F.col("_last_m") - F.col("_origin")) / step).cast("long").alias("_hi"),
-    )
-    labels = explode_range(b, "_lo", "_hi", "_k")
-    return labels.withColumn("_m", F.col("_origin") + F.col("_k") * step)
-
-
 def upsample(
     hourly: DataFrame,
     step_minutes: int,
@@ -230,7 +219,22 @@ def upsample(
     keep_gaps: bool = False,
     skip: Sequence[str] = (),
 ) -> DataFrame:
-    """Put the hourly series on a finer grid of ``step_minutes``.
+    """Put the gap-free hourly series on a finer grid of ``step_minutes``; see upsample_many."""
+    return upsample_many(hourly, [step_minutes], keys, measures, keep_gaps, skip).drop("step_minutes")
+
+
+def upsample_many(
+    hourly: DataFrame,
+    steps: Sequence[int],
+    keys: Sequence[str] = KEYS,
+    measures: Sequence[str] = MEASURES,
+    keep_gaps: bool = False,
+    skip: Sequence[str] = (),
+) -> DataFrame:
+    """Put the gap-free hourly series on finer grids, with a ``step_minutes`` column.
+
+    Labels are whole steps from midnight of the first hour's day, from the last one at or before the
+    first hour to the last one at or before the last hour.
 
     keep_gaps False (the original run): a label on a grid hour is anchored to that hour's value;
     labels between two non-null anchors get the straight line between them in time with no
@@ -239,69 +243,79 @@ def upsample(
     keep_gaps True (the documented intent): a label on the hour takes the hour's value; a label
     inside hour h is interpolated only when h and h + 1 both have values, else null. Columns in
     ``skip`` only carry values at labels on the hour.
+
+    Neighbours are looked up on the hours that are labels, and each hour then gives the labels up to
+    the next such hour. Steps that share those hours, such as 15 and 30 minutes, share the lookup.
     """
-    labels = _labels(hourly, step_minutes, keys)
-    hv = hourly.select(*keys, "h", *measures)
-    if keep_gaps:
-        nxt = hv.select(*keys, (F.col("h") - 1).alias("h"), *[F.col(m).alias(f"_b_{m}") for m in measures])
-        pairs = hv.join(nxt, [*keys, "h"], "left")
-        lab = labels.withColumn("h", F.floor(F.col("_m") / 60).cast("long")).join(pairs, [*keys, "h"], "left")
-        frac = (F.col("_m") - F.col("h") * 60).cast("double") / 60.0
-        on_hour = F.col("_m") == F.col("h") * 60
-        cols = []
-        for m in measures:
-            a, b = F.col(m), F.col(f"_b_{m}")
-            if m in skip:
-                cols.append(F.when(on_hour, a).alias(m))
-            else:
-                cols.append(F.when(on_hour, a).when(a.isNotNull() & b.isNotNull(), a + (b - a) * frac).alias(m))
-        return lab.select(*keys, from_minutes("_m").alias("ts"), *cols)
-
-    on_hour = F.pmod(F.col("_m"), F.lit(60)) == 0
-    lab = labels.withColumn("h", F.when(on_hour, F.floor(F.col("_m") / 60).cast("long")))
-    anchored = lab.join(hv, [*keys, "h"], "left")
-    fill = [m for m in measures if m not in skip]
-    nb = known_neighbours(anchored, keys, "_m", fill)
-    cols = _upsampled_values(measures, skip)
-    return nb.select(*keys, from_minutes("_m").alias("ts"), *cols)
+    by_cycle: dict[int, list[int]] = {}
+    for step in steps:
+        by_cycle.setdefault(60 if keep_gaps else math.lcm(step, 60), []).append(step)
+    bounds = _origin_minutes(hourly, keys)
+    frames = []
+    for cycle, its_steps in by_cycle.items():
+        frames.append(_labels_before_anchors(bounds, cycle, its_steps, keys, measures))
+        frames.append(_labels_from_anchors(hourly.join(bounds, list(keys)), cycle, its_steps, keys, measures, keep_gaps, skip))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _labels_between(steps: Sequence[int], first: Callable[[int], F.Column], last: F.Column) -> F.Column:
+    """The labels from ``first(step)`` to ``last`` of each step; ``first`` must give a label."""
+    return F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(step).cast("int").alias("step_minutes"),
+                    F.when(first(step) <= last, F.sequence(first(step), last, F.lit(step).cast("long"))).alias("_labels"),
+                )
+                for step in steps
+            ]
+        )
+    )
 
 
-def upsample_many(
-    hourly: DataFrame,
-    steps: Sequence[int],
-    keys: Sequence[str] = KEYS,
-    measures: Sequence[str] = MEASURES,
-    keep_gaps: bool = False,
-    skip: Sequence[str] = (),
+def _labels_before_anchors(
+    bounds: DataFrame, cycle: int, steps: Sequence[int], keys: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """upsample for several steps, with a ``step_minutes`` column; materialise ``hourly`` first.
+    """The few labels of each station that come before its first anchor and have no values."""
+    origin, since = F.col("_origin"), F.col("_first_m") - F.col("_origin")
+    anchor = origin + F.ceil(since / cycle).cast("long") * cycle
+    labels = _labels_between(
+        steps, lambda step: origin + F.floor(since / step).cast("long") * step, F.least(anchor - 1, F.col("_last_m"))
+    )
+    return (
+        bounds.select(*keys, labels.alias("_l"))
+        .select(*keys, "_l.step_minutes", F.explode("_l._labels").alias("_m"))
+        .select(*keys, "step_minutes", from_minutes("_m").alias("ts"), *[F.lit(None).cast("double").alias(m) for m in measures])
+    )
 
-    Each step is its own plan over the same hourly table. (Stacking the label grids of all steps
-    into one interpolation pass measured slower: the finest grid dominates every chunk.)
-    """
-    frames = [
-        upsample(hourly, step, keys, measures, keep_gaps, skip).withColumn("step_minutes", F.lit(step).cast("int"))
-        for step in steps
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select(*keys, "step_minutes", "ts", *measures)
-
-
-def _upsampled_values(measures: Sequence[str], skip: Sequence[str]) -> list[F.Column]:
-    cols = []
+
+def _labels_from_anchors(
+    hourly: DataFrame, cycle: int, steps: Sequence[int], keys: Sequence[str], measures: Sequence[str],
+    keep_gaps: bool, skip: Sequence[str],
+) -> DataFrame:
+    """Each anchor's own label and those up to the next anchor, with their values."""
+    at, origin = F.col("h") * 60, F.col("_origin")
+    anchors = hourly.where(F.pmod(at - origin, F.lit(cycle)) == 0).withColumn(CHUNK_COL, chunk_of("h"))
+    fill = [m for m in measures if m not in skip]
+    nb = known_neighbours(anchors.select(*keys, CHUNK_COL, "h", "_origin", "_last_m", *measures), keys, "h", fill)
+    labels = _labels_between(
+        steps,
+        lambda step: origin + F.ceil((at - origin) / step).cast("long") * step,
+        F.least(at + (cycle - 1), F.col("_last_m")),
+    )
+    rows = nb.select("*", labels.alias("_l")).select("*", "_l.step_minutes", F.explode("_l._labels").alias("_m"))
+    t = F.col("_m")
+    values = []
     for m in measures:
         if m in skip:
-            cols.append(F.col(m))
+            values.append(F.when(t == at, F.col(m)).alias(m))
             continue
-        t0, v0 = F.col(f"_p_o_{m}"), F.col(f"_p_v_{m}")
-        t1, v1 = F.col(f"_n_o_{m}"), F.col(f"_n_v_{m}")
-        line = v0 + (v1 - v0) * (F.col("_m") - t0).cast("double") / (t1 - t0).cast("double")
-        cols.append(
-            F.when(F.col(m).isNotNull(), F.col(m)).when(t0.isNotNull() & t1.isNotNull(), line).when(t0.isNotNull(), v0).alias(m)
-        )
-    return cols
+        t0, v0 = F.col(f"_p_o_{m}") * 60, F.col(f"_p_v_{m}")
+        t1, v1 = F.col(f"_n_o_{m}") * 60, F.col(f"_n_v_{m}")
+        line = v0 + (v1 - v0) * (t - t0).cast("double") / (t1 - t0).cast("double")
+        value = F.when(t == t0, v0)
+        values.append((value.when(t1 - t0 == 60, line) if keep_gaps else value.when(t1.isNotNull(), line).otherwise(v0)).alias(m))
+    return rows.select(*keys, "step_minutes", from_minutes("_m").alias("ts"), *values)
 
 
 def to_frequency(hourly: DataFrame, frequency: str, keys: Sequence[str] = KEYS, measures: Sequence[str] = MEASURES,

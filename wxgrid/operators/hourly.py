@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wxgrid.functions.timeaxis import from_hours, from_seconds, hour_index, nearest_hour_index, second_index
 from wxgrid.operators.ordered import CHUNK_COL, chunk_of, explode_range, known_neighbours
-from wxgrid.schema import MEASURES, NOT_INTERPOLATED
+from wxgrid.schema import MEASURES
 
 KEYS = ("station",)
 
@@ -41,78 +41,73 @@ def drop_repeated_vectors(hourly: DataFrame, keys: Sequence[str] = KEYS, measure
     return kept.select(*keys, from_hours("h").alias("hour"), "h", *measures)
 
 
+def _until_next_row(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Known neighbours of each row's ``cols``, repeated for every hour before the station's next row.
+
+    ``h`` becomes the hour and ``_row`` the hour of the row it comes from.
+    """
+    rows = df.withColumn("_row", F.col("h")).withColumn(CHUNK_COL, chunk_of("h"))
+    nb = known_neighbours(rows, keys, "h", ["_row", *cols])
+    ranges = nb.withColumn("_to", F.coalesce(F.col("_n_o__row") - 1, F.col("h"))).withColumnRenamed("h", "_from")
+    return explode_range(ranges, "_from", "_to", "h")
+
+
 def regular_grid(kept: DataFrame, keys: Sequence[str] = KEYS, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per hour from each station's first to its last kept hour; absent hours are all null.
 
-    ``observed`` tells kept hours from inserted ones. The grid is generated per (station, chunk)
-    with bounded arrays and joined to the kept rows on (station, chunk, h); both sides are
-    partitioned by (station, chunk), the same partitioning the gap filling windows use next.
+    ``observed`` tells kept hours from inserted ones. Each kept hour is followed by the absent ones
+    up to the next, so the kept rows are shuffled once and joined with nothing but chunk summaries.
     """
-    bounds = kept.groupBy(*keys).agg(F.min("h").alias("_lo"), F.max("h").alias("_hi"))
-    grid = explode_range(bounds, "_lo", "_hi", "h")
-    data = kept.select(*keys, "h", *measures).withColumn(CHUNK_COL, chunk_of("h")).withColumn("observed", F.lit(True))
-    part = [*keys, CHUNK_COL]
-    joined = grid.repartition(*part).join(data.repartition(*part), [*part, "h"], "left")
-    return joined.select(
-        *keys,
-        from_hours("h").alias("hour"),
-        "h",
-        CHUNK_COL,
-        F.coalesce("observed", F.lit(False)).alias("observed"),
-        *measures,
+    grid = _until_next_row(kept.select(*keys, "h", *measures), keys, [])
+    own = F.col("h") == F.col("_row")
+    return grid.select(
+        *keys, from_hours("h").alias("hour"), "h", own.alias("observed"), *[F.when(own, F.col(m)).alias(m) for m in measures]
     )
 
 
 def interpolate_gaps(
-    grid: DataFrame,
+    kept: DataFrame,
     keys: Sequence[str] = KEYS,
     measures: Sequence[str] = MEASURES,
     limit: int = 24,
     gap_policy: str = "forward",
     skip: Sequence[str] = (),
 ) -> DataFrame:
-    """Fill missing hourly values linearly in time between known neighbours.
+    """The gap-free hourly series, missing values filled linearly in time between known neighbours.
 
     gap_policy 'forward' (the original run): in a run of nulls after a known value v0 at h0, the
     first ``limit`` hours get v0 + (v1 - v0) * (h - h0) / (h1 - h0) when a known v1 at h1 follows,
     even if the run is longer than ``limit``, and v0 when none follows; leading nulls stay.
     gap_policy 'whole' (the documented intent): only interior runs of at most ``limit`` hours
-    are filled. Columns in ``skip`` are left as they are. ``grid`` must be gap-free per station
-    (see regular_grid). Limit 0 fills nothing; a negative limit is an error.
+    are filled. Columns in ``skip`` are left as they are. Limit 0 fills nothing; a negative limit is
+    an error.
+
+    Hours without a row are inserted as regular_grid does, ``observed`` telling them apart. They know
+    nothing of their own, so neighbours are looked up for the kept rows only and the hours follow.
     """
     if limit < 0:
         raise ValueError("limit must not be negative")
     if gap_policy not in ("forward", "whole"):
         raise ValueError(f"unknown gap policy {gap_policy!r}")
     fill = [m for m in measures if m not in skip]
-    if CHUNK_COL not in grid.columns:
-        grid = grid.withColumn(CHUNK_COL, chunk_of("h"))
-    nb = known_neighbours(grid, keys, "h", fill)
+    series = _until_next_row(kept.select(*keys, "h", *measures), keys, fill)
     h = F.col("h")
-    filled = {}
-    for m in fill:
+    own = h == F.col("_row")
+    values = []
+    for m in measures:
+        if m in skip:
+            values.append(F.when(own, F.col(m)).alias(m))
+            continue
         h0, v0 = F.col(f"_p_o_{m}"), F.col(f"_p_v_{m}")
         h1, v1 = F.col(f"_n_o_{m}"), F.col(f"_n_v_{m}")
         line = v0 + (v1 - v0) * (h - h0).cast("double") / (h1 - h0).cast("double")
+        value = F.when(h == h0, v0)
         if gap_policy == "forward":
-            value = (
-                F.when(F.col(m).isNotNull(), F.col(m))
-                .when(h0.isNull() | (h - h0 > limit), F.lit(None))
-                .when(h1.isNotNull(), line)
-                .otherwise(v0)
-            )
+            value = value.when(h - h0 <= limit, F.when(h1.isNotNull(), line).otherwise(v0))
         else:
-            value = F.when(F.col(m).isNotNull(), F.col(m)).when(
-                h0.isNotNull() & h1.isNotNull() & (h1 - h0 - 1 <= limit), line
-            )
-        filled[m] = value.cast("double").alias(m)
-    return nb.select(
-        *keys,
-        "hour",
-        "h",
-        *[c for c in ("observed",) if c in grid.columns],
-        *[filled.get(m, F.col(m)).alias(m) for m in measures],
-    )
+            value = value.when(h1 - h0 - 1 <= limit, line)
+        values.append(value.alias(m))
+    return series.select(*keys, from_hours("h").alias("hour"), "h", own.alias("observed"), *values)
 
 
 def missing_hours(typed: DataFrame, keys: Sequence[str] = KEYS, alignments=("nearest", "floor")) -> DataFrame:
@@ -152,7 +147,3 @@ def flag_no_source(series: DataFrame, missing: DataFrame, keys: Sequence[str] =
     return series.join(m, [*keys, "hour"], "left").withColumn(
         "no_source_data", F.coalesce("no_source_data", F.lit(False))
     )
-
-
-def default_skip(preset: str) -> tuple[str, ...]:
-    return tuple(NOT_INTERPOLATED) if preset == "intended" else ()

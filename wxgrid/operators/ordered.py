@@ -57,11 +57,11 @@ def _q(name: str) -> str:
 def known_neighbours(
     df: DataFrame, keys: Sequence[str], pos: str, cols: Sequence[str]
 ) -> DataFrame:
-    """For each row and column, the nearest known value at or before and at or after the row.
+    """For each row and column, the nearest known value at or before the row and the one after it.
 
     Adds, per column c, ``_p_o_<c>`` / ``_p_v_<c>`` (position and value of the last known value
-    at or before the row) and ``_n_o_<c>`` / ``_n_v_<c>`` (the first known at or after it), null
-    when there is none. ``df`` must carry ``_chunk`` = chunk_of(pos).
+    at or before the row) and ``_n_o_<c>`` / ``_n_v_<c>`` (the first known after the row), null
+    when there is none. ``df`` must carry ``_chunk`` = chunk_of(pos); positions may have gaps.
 
     Inside a chunk the neighbours come from running windows in both directions (running frames
     are linear in the chunk length; an unbounded-following frame or an offset function that skips
@@ -73,7 +73,7 @@ def known_neighbours(
     p = F.col(pos)
     at = {c: F.when(F.col(c).isNotNull(), p) for c in cols}
     w_fwd = Window.partitionBy(*part).orderBy(p.asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_bwd = Window.partitionBy(*part).orderBy(p.desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_bwd = Window.partitionBy(*part).orderBy(p.desc()).rowsBetween(Window.unboundedPreceding, -1)
     in_chunk = []
     for c in cols:
         in_chunk += [

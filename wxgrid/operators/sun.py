@@ -41,7 +41,7 @@ def daylight_hours(sun: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
 
 
 def attach_sun_times(series: DataFrame, sun: DataFrame, keys: Sequence[str] = KEYS, match: str = "midnight") -> DataFrame:
-    """Add Sunrise and Sunset to each hourly row.
+    """Add Sunrise and Sunset to each row of a series, hourly or at another frequency.
 
     match 'midnight' (the original run): a row at exactly midnight of a day with a value takes
     it and later rows carry it forward without limit, so a day without sun times repeats the
@@ -49,9 +49,9 @@ def attach_sun_times(series: DataFrame, sun: DataFrame, keys: Sequence[str] = KE
     two days of values is null throughout. match 'day' (the documented intent): each row takes
     its own day's values.
 
-    The carrying happens on a table of one row per station and day (bounded by the days in the
-    station's range), then joins the hourly rows on (station, day); the hourly rows are never put
-    through a window.
+    The carrying happens on a table of one row per station and day with rows (bounded by the days
+    in the station's range), then joins the rows on (station, day); the rows themselves are never
+    put through a window.
     """
     rows = series.withColumn("_day", F.to_date("hour"))
     s = sun.select(*keys, F.col("day").alias("_day"), "sunrise", "sunset")
@@ -61,22 +61,17 @@ def attach_sun_times(series: DataFrame, sun: DataFrame, keys: Sequence[str] = KE
         )
     if match != "midnight":
         raise ValueError(f"unknown match {match!r}")
-    span = series.groupBy(*keys).agg(F.min("hour").alias("_first"), F.max("hour").alias("_last"))
-    days = span.select(
-        *keys,
-        "_first",
-        F.explode(F.sequence(F.to_date("_first"), F.to_date("_last"))).alias("_day"),
-    )
+    days = rows.groupBy(*keys, "_day").agg((F.min("hour") == midnight(F.col("_day"))).alias("_at_midnight"))
     counts = sun.groupBy(*keys).agg(
         F.count("sunrise").alias("_n_rise"), F.count("sunset").alias("_n_set")
     )
     d = days.join(s, [*keys, "_day"], "left").join(counts, list(keys), "left")
-    set_at_midnight = midnight(F.col("_day")) >= F.col("_first")
     w = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_midnight = F.col("_at_midnight")
     carried = d.select(
         *keys,
         "_day",
-        F.when(F.col("_n_rise") >= 2, F.last(F.when(set_at_midnight, F.col("sunrise")), True).over(w)).alias("Sunrise"),
-        F.when(F.col("_n_set") >= 2, F.last(F.when(set_at_midnight, F.col("sunset")), True).over(w)).alias("Sunset"),
+        F.when(F.col("_n_rise") >= 2, F.last(F.when(at_midnight, F.col("sunrise")), True).over(w)).alias("Sunrise"),
+        F.when(F.col("_n_set") >= 2, F.last(F.when(at_midnight, F.col("sunset")), True).over(w)).alias("Sunset"),
     )
     return rows.join(carried, [*keys, "_day"], "left").drop("_day")

@@ -8,12 +8,14 @@ write under the session's checkpoint folder and return what they wrote, read bac
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxgrid.functions.parsing import round_half_even
 from wxgrid.operators import audit, clean, frequency, hourly, quality, stations, sun
-from wxgrid.plans.pipeline import run_stages
+from wxgrid.plans.pipeline import Options, Run, clean_observations
 from wxgrid.schema import MEASURES, NOT_INTERPOLATED, VALUE_COLUMNS, short_name
 from wxgrid.session import materialize, work_dir
 from wxgrid.sources import catalog as cat
@@ -34,46 +36,31 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return obs.read_observations(a.observations, _audited(spark, root).where("accepted"))
 
 
-def _typed(spark: SparkSession, root: str) -> DataFrame:
-    return obs.typed_observations(_raw(spark, root))
-
-
-def _collapsed(spark: SparkSession, root: str, typed: DataFrame | None = None) -> DataFrame:
-    # Read by several branches (slot statistics, the slot filter, sun times): written once.
-    t = _typed(spark, root) if typed is None else typed
-    return materialize(clean.collapse_timestamps(t), "collapsed")
-
-
-def _filtered(spark: SparkSession, root: str, typed: DataFrame | None = None) -> DataFrame:
-    c = _collapsed(spark, root, typed)
-    slots = clean.sparse_slots(c, bases=("all",))
-    return clean.drop_sparse_slots(c, slots)
-
+def _run(spark: SparkSession, root: str, preset: str = "as_coded") -> Run:
+    """One run over every station under its own id, sparse slots judged against all rows."""
+    return Run(_raw(spark, root), replace(Options.preset(preset), merge_delivery=False, sparse_basis="all"))
 
-def _hourly(spark: SparkSession, root: str, typed: DataFrame | None = None) -> DataFrame:
-    return hourly.resample_hourly(_filtered(spark, root, typed))
 
-
-def _grid(spark: SparkSession, root: str, typed: DataFrame | None = None) -> DataFrame:
-    kept = materialize(hourly.drop_repeated_vectors(_hourly(spark, root, typed)), "kept")
-    return hourly.regular_grid(kept)
-
-
-def _filled(spark: SparkSession, root: str, typed: DataFrame | None = None) -> DataFrame:
-    return hourly.interpolate_gaps(_grid(spark, root, typed), limit=24)
+def _typed(spark: SparkSession, root: str) -> DataFrame:
+    return _run(spark, root).typed
 
 
-def _filled_intended(spark: SparkSession, root: str) -> DataFrame:
-    grid = hourly.regular_grid(materialize(_hourly(spark, root), "hourly"))
-    return hourly.interpolate_gaps(grid, limit=24, gap_policy="whole", skip=NOT_INTERPOLATED)
+def _times(spark: SparkSession, root: str) -> DataFrame:
+    """Station and time of every typed row, written once for jobs that count and compare them."""
+    return materialize(_typed(spark, root).select("station", "ts"), "times")
 
 
 def _directory(spark: SparkSession, root: str) -> DataFrame:
     return stations.build_station_directory(Archive(spark, root).history_lines)
 
 
+def _station_keys(spark: SparkSession, root: str) -> DataFrame:
+    # Which stations there are doesn't depend on repeated rows, so none are removed first.
+    return stations.station_keys(obs.keyed_rows(_raw(spark, root)))
+
+
 def _looked_up(spark: SparkSession, root: str) -> DataFrame:
-    return stations.lookup_station(stations.station_keys(_typed(spark, root)), _directory(spark, root))
+    return stations.lookup_station(_station_keys(spark, root), _directory(spark, root))
 
 
 def _series_columns(df: DataFrame) -> DataFrame:
@@ -161,87 +148,87 @@ def ingest_observations(spark: SparkSession, root: str) -> DataFrame:
 
 def collapse_timestamps(spark: SparkSession, root: str) -> DataFrame:
     """One row per station and time, each column the mean of its known values there."""
-    return _collapsed(spark, root)
+    return _run(spark, root).collapsed
 
 
 def sun_times(spark: SparkSession, root: str) -> DataFrame:
     """Sunrise and sunset timestamps per station and day."""
-    return sun.sun_times(_collapsed(spark, root))
+    return _run(spark, root).sun
 
 
 def daylight_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours of daylight per station and day."""
-    return sun.daylight_hours(sun.sun_times(_collapsed(spark, root)))
+    return sun.daylight_hours(_run(spark, root).sun)
 
 
 def sparse_slots(spark: SparkSession, root: str) -> DataFrame:
     """Mostly-empty times of day per station, judged against all rows and against the slot's rows."""
-    return clean.sparse_slots(_collapsed(spark, root))
+    return clean.sparse_slots(_run(spark, root).collapsed)
 
 
 def drop_sparse_slots(spark: SparkSession, root: str) -> DataFrame:
     """Collapsed rows without those at sparse times of day (judged against all rows)."""
-    return _filtered(spark, root)
+    return _run(spark, root).filtered
 
 
 def slot_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per station and time of day, the most readings any one measure has there."""
-    return clean.slot_profile(_collapsed(spark, root))
+    return clean.slot_profile(_run(spark, root).collapsed)
 
 
 def resample_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Clock-hour means per station."""
-    return _series_columns(_hourly(spark, root))
+    return _series_columns(_run(spark, root).hourly)
 
 
 def drop_repeated_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Hours kept after removing repeats of an earlier hour's values."""
-    return hourly.drop_repeated_vectors(_hourly(spark, root)).select("station", "hour")
+    return hourly.drop_repeated_vectors(_run(spark, root).hourly).select("station", "hour")
 
 
 def regular_grid(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free hourly grid per station with the observed flag."""
-    return _grid(spark, root).select("station", "hour", "observed", "HourlyDryBulbTemperature", "HourlyWindSpeed")
+    return _run(spark, root).grid.select("station", "hour", "observed", "HourlyDryBulbTemperature", "HourlyWindSpeed")
 
 
 def interpolate_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Gap-filled hourly series as the original run fills it (limit 24, forward)."""
-    return _series_columns(_filled(spark, root))
+    return _series_columns(_run(spark, root).filled)
 
 
 def interpolate_gaps_intended(spark: SparkSession, root: str) -> DataFrame:
     """Gap-filled hourly series as documented: short interior gaps only, no rain or gusts."""
-    return _series_columns(_filled_intended(spark, root))
+    return _series_columns(_run(spark, root, "intended").filled)
 
 
 def missing_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours without a source observation, under the nearest-hour and the clock-hour rule."""
-    return hourly.missing_hours(_typed(spark, root))
+    return hourly.missing_hours(_times(spark, root))
 
 
 def flag_no_source(spark: SparkSession, root: str) -> DataFrame:
     """The gap-filled rows with the no-source flag of the nearest-hour rule."""
-    missing = hourly.missing_hours(_typed(spark, root), alignments=("nearest",))
-    return hourly.flag_no_source(_filled(spark, root), missing).select("station", "hour", "no_source_data")
+    run = _run(spark, root)
+    return hourly.flag_no_source(run.filled, run.missing).select("station", "hour", "no_source_data")
 
 
 def attach_sun_times(spark: SparkSession, root: str) -> DataFrame:
     """Sun times on the gap-filled rows, set at midnight and carried forward."""
-    s = sun.sun_times(_collapsed(spark, root))
-    return sun.attach_sun_times(_filled(spark, root).select("station", "hour"), s).select("station", "hour", "Sunrise", "Sunset")
+    run = _run(spark, root)
+    return sun.attach_sun_times(run.filled.select("station", "hour"), run.sun).select("station", "hour", "Sunrise", "Sunset")
 
 
 def attach_sun_times_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Sun times on the documented gap-filled rows, from each row's own day."""
-    s = sun.sun_times(_collapsed(spark, root))
-    return sun.attach_sun_times(_filled_intended(spark, root).select("station", "hour"), s, match="day").select(
+    run = _run(spark, root, "intended")
+    return sun.attach_sun_times(run.filled.select("station", "hour"), run.sun, match="day").select(
         "station", "hour", "Sunrise", "Sunset"
     )
 
 
 def finalize_columns(spark: SparkSession, root: str) -> DataFrame:
     """Gap-filled measures rounded to two decimals, names without 'Hourly', hour as DATE."""
-    f = _filled(spark, root)
+    f = _run(spark, root).filled
     return f.select(
         "station", F.col("hour").alias("DATE"), *[round_half_even(F.col(m), 2).alias(short_name(m)) for m in MEASURES]
     )
@@ -256,25 +243,25 @@ CALENDAR_COLUMNS = ["HourlyDryBulbTemperature", "HourlyPrecipitation", "HourlyRe
 
 def upsample(spark: SparkSession, root: str) -> DataFrame:
     """The gap-filled series on 15, 30 and 45 minute grids, interpolated with no limit."""
-    f = materialize(_filled(spark, root).select("station", "h", *UPSAMPLE_COLUMNS))
+    f = materialize(_run(spark, root).filled.select("station", "h", *UPSAMPLE_COLUMNS))
     return frequency.upsample_many(f, [15, 30, 45], measures=UPSAMPLE_COLUMNS)
 
 
 def upsample_keep_gaps(spark: SparkSession, root: str) -> DataFrame:
     """The documented series on 15, 30 and 45 minute grids, interpolated within one hour only."""
-    f = materialize(_filled_intended(spark, root).select("station", "h", *UPSAMPLE_COLUMNS))
+    f = materialize(_run(spark, root, "intended").filled.select("station", "h", *UPSAMPLE_COLUMNS))
     return frequency.upsample_many(f, [15, 30, 45], measures=UPSAMPLE_COLUMNS, keep_gaps=True, skip=NOT_INTERPOLATED)
 
 
 def downsample_fixed(spark: SparkSession, root: str) -> DataFrame:
     """Means of the gap-filled series in 3-hour, 90-minute and daily bins from the first midnight."""
-    f = _filled(spark, root).select("station", "h", *FIXED_COLUMNS)
+    f = _run(spark, root).filled.select("station", "h", *FIXED_COLUMNS)
     return frequency.downsample_fixed_many(f, {"3H": 180, "90T": 90, "D": 1440}, measures=FIXED_COLUMNS)
 
 
 def downsample_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Means of the gap-filled series per week, month, quarter, year and business day."""
-    f = _filled(spark, root).select("station", "hour", *CALENDAR_COLUMNS)
+    f = _run(spark, root).filled.select("station", "hour", *CALENDAR_COLUMNS)
     return frequency.downsample_calendar_many(f, frequency.CALENDAR_ALIASES, measures=CALENDAR_COLUMNS)
 
 
@@ -324,7 +311,7 @@ def latest_station_record(spark: SparkSession, root: str) -> DataFrame:
 
 def station_keys(spark: SparkSession, root: str) -> DataFrame:
     """WBAN and call-sign parts of every observed station id."""
-    return stations.station_keys(_typed(spark, root))
+    return _station_keys(spark, root)
 
 
 def dominant_station(spark: SparkSession, root: str) -> DataFrame:
@@ -361,9 +348,10 @@ def export_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _described(spark: SparkSession, root: str) -> DataFrame:
-    typed = materialize(_typed(spark, root), "typed")
-    src = quality.describe_measures(typed).withColumn("stage", F.lit("source"))
-    prc = quality.describe_measures(_filled(spark, root, typed)).withColumn("stage", F.lit("processed"))
+    run = _run(spark, root)
+    run.typed = materialize(run.typed, "typed")
+    src = quality.describe_measures(run.typed).withColumn("stage", F.lit("source"))
+    prc = quality.describe_measures(run.filled).withColumn("stage", F.lit("processed"))
     return src.unionByName(prc)
 
 
@@ -374,8 +362,9 @@ def describe_measures(spark: SparkSession, root: str) -> DataFrame:
 
 def null_rates(spark: SparkSession, root: str) -> DataFrame:
     """Null shares per station and measure after the slot filter and after processing."""
-    src = quality.null_rates(_filtered(spark, root)).withColumn("stage", F.lit("source"))
-    prc = quality.null_rates(_filled(spark, root)).withColumn("stage", F.lit("processed"))
+    run = _run(spark, root)
+    src = quality.null_rates(run.filtered).withColumn("stage", F.lit("source"))
+    prc = quality.null_rates(run.filled).withColumn("stage", F.lit("processed"))
     return src.unionByName(prc).select("station", "stage", "measure", "null_share")
 
 
@@ -391,13 +380,13 @@ def stats_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     """First and last time, distinct rows and missing hours per station."""
-    t = _typed(spark, root)
+    t = _times(spark, root)
     return quality.coverage_summary(t, hourly.missing_hours(t))
 
 
 def approx_measure_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles of each measure of the gap-filled series."""
-    return quality.approx_measure_quartiles(_filled(spark, root))
+    return quality.approx_measure_quartiles(_run(spark, root).filled)
 
 
 def approx_observed_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -407,13 +396,14 @@ def approx_observed_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Observed, filled and empty hours per station and month."""
-    return quality.monthly_coverage(_grid(spark, root), _filled(spark, root))
+    return quality.monthly_coverage(_run(spark, root).filled)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The run's report per station and measure (default run)."""
-    st = run_stages(_raw(spark, root), "as_coded")
-    return quality.quality_report(st.typed, st.filtered, st.filled)
+    run = Run(_raw(spark, root), Options.preset("as_coded"))
+    run.typed = materialize(run.typed, "typed")
+    return quality.quality_report(run.typed, run.filtered, run.filled)
 
 
 # ---------------------------------------------------------------- archive health
@@ -448,12 +438,12 @@ def late_rows_by_file(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_hourly_series(spark: SparkSession, root: str) -> DataFrame:
     """The finished hourly series of every station, as the original run computes it."""
-    return run_stages(_raw(spark, root), "as_coded").series
+    return clean_observations(_raw(spark, root), "as_coded")
 
 
 def clean_hourly_series_intended(spark: SparkSession, root: str) -> DataFrame:
     """The finished hourly series of every station, as documented."""
-    return run_stages(_raw(spark, root), "intended").series
+    return clean_observations(_raw(spark, root), "intended")
 
 
 def to_frequency(spark: SparkSession, root: str) -> DataFrame:

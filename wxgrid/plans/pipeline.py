@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxgrid.functions.parsing import round_half_even
 from wxgrid.operators.clean import collapse_timestamps, drop_sparse_slots, sparse_slots
+from wxgrid.operators.frequency import parse_frequency, to_frequency
 from wxgrid.operators.hourly import (
     drop_repeated_vectors,
     flag_no_source,
@@ -63,56 +65,100 @@ class Options:
 def relabel_by_delivery(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Give every row of a delivery the delivery's most frequent station id, as the original run does.
 
-    ``extra`` keys (such as a request id) make deliveries of different runs independent.
+    The id that the row had is kept as ``own_station``. ``extra`` keys (such as a request id) make
+    deliveries of different runs independent.
     """
     dkey = F.concat_ws("|", *[F.col(k).cast("string") for k in extra], F.col("delivery")) if extra else F.col("delivery")
-    r = raw.withColumn("_dkey", dkey)
+    r = raw.withColumn("_dkey", dkey).withColumn("own_station", F.trim("STATION"))
     dom = dominant_station(r.withColumn("delivery", F.col("_dkey"))).select(
         F.col("delivery").alias("_dkey"), F.col("station").alias("_dom")
     )
     return r.join(dom, "_dkey", "left").withColumn("STATION", F.coalesce("_dom", "STATION")).drop("_dom", "_dkey")
 
 
-@dataclass
-class RunStages:
-    """Intermediate tables of one run, for reports that look at several stages."""
-
-    typed: DataFrame
-    collapsed: DataFrame
-    filtered: DataFrame
-    grid: DataFrame
-    filled: DataFrame
-    sun: DataFrame
-    missing: DataFrame
-    series: DataFrame
-
-
-def run_stages(raw: DataFrame, preset: str = "as_coded", keys: Sequence[str] = ("station",), limit: int = 24) -> RunStages:
-    """Build the lazy plan of a whole run over ``raw`` (read_observations rows).
+class Run:
+    """The stages of one run over ``raw`` (read_observations rows), each built when first asked for.
 
     ``keys`` are the series keys; extra keys before 'station' (such as a request id) partition
-    the run into independent runs.
+    the run into independent runs. Stages that several later ones read (the collapsed rows, the
+    kept hours and, for other frequencies, the filled series) are written once under the checkpoint
+    folder, so the archive is read once however many stages a report looks at.
     """
-    o = Options.preset(preset, limit)
-    extra = [k for k in keys if k != "station"]
-    if o.merge_delivery:
-        raw = relabel_by_delivery(raw, extra)
-    typed = typed_observations(raw, extra)
-    # The collapsed rows and the kept hours are each read by several branches; writing them once
-    # under the checkpoint folder avoids recomputing the plan below them and cuts lineage.
-    collapsed = materialize(collapse_timestamps(typed, keys), "collapsed")
-    sun = sun_times(collapsed, keys)
-    slots = sparse_slots(collapsed, keys, o.max_null_share, bases=(o.sparse_basis,))
-    filtered = drop_sparse_slots(collapsed, slots, keys)
-    hourly = resample_hourly(filtered, keys)
-    kept = materialize(drop_repeated_vectors(hourly, keys) if o.drop_repeats else hourly, "kept")
-    grid = regular_grid(kept, keys)
-    filled = interpolate_gaps(grid, keys, limit=o.limit, gap_policy=o.gap_policy, skip=o.skip)
-    missing = missing_hours(collapsed, keys, alignments=(o.flag_alignment,))
-    rounded = filled.select(*keys, "hour", "h", *[round_half_even(F.col(m), 2).alias(m) for m in MEASURES])
-    with_sun = attach_sun_times(rounded, sun, keys, match=o.sun_match)
-    flagged = flag_no_source(with_sun, missing, keys, alignment=o.flag_alignment)
-    series = flagged.select(
+
+    def __init__(self, raw: DataFrame, options: Options, keys: Sequence[str] = ("station",)):
+        self.raw = raw
+        self.options = options
+        self.keys = tuple(keys)
+
+    @cached_property
+    def typed(self) -> DataFrame:
+        """Distinct observations with numbers; rows that had different station ids are different."""
+        extra = [k for k in self.keys if k != "station"]
+        if self.options.merge_delivery:
+            return typed_observations(relabel_by_delivery(self.raw, extra), extra, ["own_station"])
+        return typed_observations(self.raw, extra)
+
+    @cached_property
+    def collapsed(self) -> DataFrame:
+        return materialize(collapse_timestamps(self.typed, self.keys), "collapsed")
+
+    @cached_property
+    def sun(self) -> DataFrame:
+        return sun_times(self.collapsed, self.keys)
+
+    @cached_property
+    def missing(self) -> DataFrame:
+        """Times without a source row; the collapsed rows have every station's times."""
+        return missing_hours(self.collapsed, self.keys, alignments=(self.options.flag_alignment,))
+
+    @cached_property
+    def filtered(self) -> DataFrame:
+        o = self.options
+        slots = sparse_slots(self.collapsed, self.keys, o.max_null_share, bases=(o.sparse_basis,))
+        return drop_sparse_slots(self.collapsed, slots, self.keys)
+
+    @cached_property
+    def hourly(self) -> DataFrame:
+        return resample_hourly(self.filtered, self.keys)
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        return materialize(drop_repeated_vectors(self.hourly, self.keys) if self.options.drop_repeats else self.hourly, "kept")
+
+    @cached_property
+    def grid(self) -> DataFrame:
+        return regular_grid(self.kept, self.keys)
+
+    @cached_property
+    def filled(self) -> DataFrame:
+        o = self.options
+        return interpolate_gaps(self.kept, self.keys, limit=o.limit, gap_policy=o.gap_policy, skip=o.skip)
+
+    @cached_property
+    def filled_table(self) -> DataFrame:
+        return materialize(self.filled, "filled")
+
+    def finished(self, frequency: str = "H") -> DataFrame:
+        """The finished series at a frequency: DATE, rounded measures without 'Hourly', sun times and flag.
+
+        Sun times and the flag are attached to the rows of that frequency, not to the hourly ones.
+        """
+        o = self.options
+        if parse_frequency(frequency).route == "pass":
+            rows = self.filled
+        else:
+            gaps = o.gap_policy == "whole"
+            rows = to_frequency(self.filled_table, frequency, self.keys, keep_gaps=gaps, skip=o.skip if gaps else ())
+            rows = rows.withColumnRenamed("ts", "hour")
+        return finish_series(rows, self.sun, self.missing, o, self.keys)
+
+
+def finish_series(rows: DataFrame, sun: DataFrame, missing: DataFrame, options: Options, keys: Sequence[str]) -> DataFrame:
+    """Rounds and names the measures of a series and attaches sun times and the no-source flag."""
+    rounded = rows.select(*keys, "hour", *[round_half_even(F.col(m), 2).alias(m) for m in MEASURES])
+    with_sun = attach_sun_times(rounded, sun, keys, match=options.sun_match)
+    flagged = flag_no_source(with_sun, missing, keys, alignment=options.flag_alignment)
+    return flagged.select(
         *keys,
         F.col("hour").alias("DATE"),
         *[F.col(m).alias(short_name(m)) for m in MEASURES],
@@ -120,9 +166,10 @@ def run_stages(raw: DataFrame, preset: str = "as_coded", keys: Sequence[str] = (
         "Sunset",
         F.col("no_source_data").alias("No source data"),
     )
-    return RunStages(typed, collapsed, filtered, grid, filled, sun, missing, series)
 
 
-def clean_observations(raw: DataFrame, preset: str = "as_coded", keys: Sequence[str] = ("station",), limit: int = 24) -> DataFrame:
-    """Finished hourly series: DATE, the rounded measures without 'Hourly', sun times and the flag."""
-    return run_stages(raw, preset, keys, limit).series
+def clean_observations(
+    raw: DataFrame, preset: str = "as_coded", keys: Sequence[str] = ("station",), limit: int = 24, frequency: str = "H"
+) -> DataFrame:
+    """Finished series of a whole run; see Run.finished for its columns."""
+    return Run(raw, Options.preset(preset, limit), keys).finished(frequency)

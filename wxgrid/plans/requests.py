@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wxgrid.functions.parsing import round_half_even
 from wxgrid.operators import frequency as fq
-from wxgrid.plans.pipeline import run_stages
+from wxgrid.plans.pipeline import Options, Run
 from wxgrid.schema import MEASURES, short_name
 from wxgrid.session import materialize
 from wxgrid.sources import catalog as cat
@@ -77,8 +77,8 @@ def series_for_requests(spark: SparkSession, requests: DataFrame, files: DataFra
     audited = cat.header_audit(cat.select_deliveries(cat.file_catalog(files))).where("accepted")
     raw = read_observations(observations, audited).join(run_files.select("request_id", "file_id"), "file_id")
     keys = ("request_id", "station")
-    st = run_stages(raw, "as_coded", keys)
-    filled = materialize(st.filled.join(routed.select("request_id", "frequency"), "request_id"))
+    run = Run(raw, Options.preset("as_coded"), keys)
+    filled = materialize(run.filled.join(routed.select("request_id", "frequency"), "request_id"))
     frames = []
     for row in routed.where("accepted").select("frequency").distinct().collect():
         f = fq.parse_frequency(row["frequency"])

@@ -139,22 +139,26 @@ def dedupe_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_observations(raw: DataFrame, extra_keys=()) -> DataFrame:
-    """Typed, deduplicated observations: the common input of every cleaning operator.
+def keyed_rows(raw: DataFrame, others=()) -> DataFrame:
+    """Rows with a valid time under their station, values trimmed; columns ``others`` come first.
 
     station is the trimmed STATION, or when that is null the delivery's station id (the file name
-    of a v1 file, the id inside a v2 name). Rows equal in station, time and trimmed value texts
-    count once; each value becomes a double when it is a plain number and null otherwise.
-    ``extra_keys`` are carried in front of the station and take part in the distinct.
+    of a v1 file, the id inside a v2 name).
+    """
+    return raw.where(F.col("ts").isNotNull()).select(
+        *others, F.coalesce(F.trim("STATION"), F.col("delivery_station")).alias("station"), "ts", *trimmed_values()
+    )
+
+
+def typed_observations(raw: DataFrame, extra_keys=(), told_apart_by=()) -> DataFrame:
+    """Typed, deduplicated observations: the common input of every cleaning operator.
+
+    Rows equal in station (see keyed_rows), time and trimmed value texts count once; each value becomes a double when it is a plain number and null otherwise.
+    ``extra_keys`` are carried in front of the station and take part in the distinct; rows that
+    differ in a column of ``told_apart_by`` both stay, without that column.
     """
     distinct_rows = (
-        raw.where(F.col("ts").isNotNull())
-        .select(
-            *extra_keys,
-            F.coalesce(F.trim("STATION"), F.col("delivery_station")).alias("station"),
-            "ts",
-            *trimmed_values(),
-        )
+        keyed_rows(raw, [*extra_keys, *told_apart_by])
         # One shuffle on (station, time) serves both the distinct here and the per-timestamp
         # collapse that usually follows; the key has no hot value.
         .repartition(*extra_keys, "station", "ts")
