@@ -13,8 +13,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxgrid.functions.parsing import round_half_even
-from wxgrid.operators import audit, clean, frequency, hourly, quality, stations, sun
+from wxgrid.functions.parsing import parse_number, round_half_even
+from wxgrid.operators import audit, clean, deliveries, frequency, hourly, periods, quality, stations, sun
 from wxgrid.plans.pipeline import Options, Run, clean_observations
 from wxgrid.schema import MEASURES, NOT_INTERPOLATED, VALUE_COLUMNS, short_name
 from wxgrid.session import materialize, work_dir
@@ -433,6 +433,46 @@ def late_rows_by_file(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _raw_of_all_rounds(spark: SparkSession, root: str) -> DataFrame:
+    a = Archive(spark, root)
+    files = cat.accepted_files(a.files.unionByName(a.later_files))
+    return obs.read_observations(a.observations.unionByName(a.later_observations), files)
+
+
+def corrected_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Observations of both delivery rounds, each value as the newest file has it."""
+    return deliveries.corrected_observations(_raw_of_all_rounds(spark, root))
+
+
+def delivery_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Values that changed between deliveries of the same file, and by how much."""
+    return deliveries.delivery_revisions(_raw_of_all_rounds(spark, root))
+
+
+# ---------------------------------------------------------------- periods and summaries
+
+
+def station_period_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Outages of more than a day between two readings of a station."""
+    any_value = F.exists(F.array(*MEASURES), lambda text: parse_number(text).isNotNull())
+    return periods.outages(obs.keyed_rows(_raw(spark, root)).where(any_value))
+
+
+def usable_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of the documented series without a missing value, rain and gusts aside."""
+    return periods.usable_periods(_run(spark, root, "intended").filled)
+
+
+def daily_weather_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily temperature, rain, gusts and wind of the documented series."""
+    return periods.daily_weather(_run(spark, root, "intended").filled)
+
+
+def weather_normalization(spark: SparkSession, root: str) -> DataFrame:
+    """Actual and typical degree days per station and month, from the documented series."""
+    return periods.degree_days(_run(spark, root, "intended").filled)
+
+
 # ---------------------------------------------------------------- whole runs
 
 

@@ -54,7 +54,9 @@ def read_observations(observations: DataFrame, accepted: DataFrame) -> DataFrame
         *[_bound(c).alias(c) for c in VALUE_COLUMNS],
         "delivery",
         delivery_station().alias("delivery_station"),
+        "file_name",
         "modified",
+        "usable_columns",
     )
 
 

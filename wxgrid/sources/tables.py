@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("lcd_files", "lcd_observations", "isd_history_lines", "run_requests")
+TABLES = ("lcd_files", "lcd_observations", "lcd_later_files", "lcd_later_observations", "isd_history_lines", "run_requests")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -17,6 +17,7 @@ class Archive:
 
     lcd_files: one row per file found (path, name, modification time, size, header).
     lcd_observations: one row per data line of a file, every value as delivered text.
+    lcd_later_files, lcd_later_observations: the same for a later round that delivers files again.
     isd_history_lines: the station history as fixed-width text, one row per line.
     run_requests: requests to export series of a folder or a file at some frequency.
     """
@@ -33,6 +34,14 @@ class Archive:
     def observations(self) -> DataFrame:
         return read_table(self.spark, self.root, "lcd_observations")
 
+    @property
+    def later_files(self) -> DataFrame:
+        return read_table(self.spark, self.root, "lcd_later_files")
+
+    @property
+    def later_observations(self) -> DataFrame:
+        return read_table(self.spark, self.root, "lcd_later_observations")
+
     @property
     def history_lines(self) -> DataFrame:
         return read_table(self.spark, self.root, "isd_history_lines")
