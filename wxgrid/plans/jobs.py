@@ -486,6 +486,16 @@ def clean_hourly_series_intended(spark: SparkSession, root: str) -> DataFrame:
     return clean_observations(_raw(spark, root), "intended")
 
 
+def series_at_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Finished 15-minute, daily and monthly series, also written as one named CSV file each."""
+    from wxgrid.plans.export import series_at_frequencies
+
+    series = series_at_frequencies(_run(spark, root), _directory(spark, root), ["15T", "D", "M"], work_dir(spark, "frequencies"))
+    names = [short_name(m) for m in MEASURES]
+    flag = F.col("No source data").alias("no_source_data")
+    return series.select("station", "frequency", "DATE", *names, "Sunrise", "Sunset", flag)
+
+
 def to_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Route of each run request: files covered and how its frequency is produced.
 

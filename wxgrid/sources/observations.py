@@ -6,15 +6,13 @@ in different orders, and a value column missing from a file's header is null on
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wxgrid.functions.parsing import parse_number
 from wxgrid.functions.timeaxis import parse_observation_time
-from wxgrid.schema import VALUE_COLUMNS
+from wxgrid.schema import USABLE_COLUMNS, VALUE_COLUMNS
 from wxgrid.sources.catalog import delivery_station
 
 RAW_COLUMNS = ["file_id", "STATION", "ts", *VALUE_COLUMNS]
@@ -60,55 +58,32 @@ def read_observations(observations: DataFrame, accepted: DataFrame) -> DataFrame
     )
 
 
-def header_schema(header: list[str]) -> T.StructType:
-    """All-string schema for a CSV header; a repeated name gets a positional suffix."""
-    seen: dict[str, int] = defaultdict(int)
-    fields = []
-    for name in header:
-        seen[name] += 1
-        fields.append(T.StructField(name if seen[name] == 1 else f"{name}__{seen[name]}", T.StringType()))
-    return T.StructType(fields)
-
+def read_observation_files(spark: SparkSession, root: str, accepted: DataFrame) -> DataFrame:
+    """Rows of the accepted CSV files under ``root``, each bound through its own file's header.
 
-def read_observation_files(spark: SparkSession, accepted: DataFrame) -> DataFrame:
-    """Read accepted CSV files themselves, one scan per distinct ordered header.
-
-    One CSV scan over files with different column orders would bind values by position and
-    silently swap them, so files are grouped by their exact ordered header and each group is read
-    under its own explicit all-string schema; the groups are then stacked by column name. Only the
-    list of distinct headers with their paths comes to the driver, as Spark's own file listing
-    would. ``file_id`` is recovered from the hidden ``_metadata.file_path`` column.
+    All files are read in one scan under numbered columns, since their orders differ, and joined with
+    their headers by path; a name that a header repeats means its first column. Quoted values may hold
+    commas, quotes and line breaks. Blank texts are null. Only the width of the widest header comes to
+    the driver.
     """
-    groups: dict[tuple, list[str]] = defaultdict(list)
-    for row in accepted.select("header", "path").toLocalIterator():
-        groups[tuple(row["header"])].append(row["path"])
-    frames = []
-    for header, paths in groups.items():
-        schema = header_schema(list(header))
-        present = [c for c in ["STATION", "DATE", *VALUE_COLUMNS] if c in schema.fieldNames()]
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .csv(paths)
-            .select(*present, F.col("_metadata.file_path").alias("_file_path"))
-        )
-        frames.append(df)
-    if not frames:
-        return read_observations(
-            spark.createDataFrame([], "file_id long, STATION string, DATE string")
-            .select("*", *[F.lit(None).cast("string").alias(c) for c in VALUE_COLUMNS]),
-            accepted,
-        )
-    stacked = frames[0]
-    for df in frames[1:]:
-        stacked = stacked.unionByName(df, allowMissingColumns=True)
-    for c in ["STATION", "DATE", *VALUE_COLUMNS]:
-        if c not in stacked.columns:
-            stacked = stacked.withColumn(c, F.lit(None).cast("string"))
-    paths = accepted.select(_normal_path(F.col("path")).alias("_file_path"), "file_id")
-    stacked = stacked.withColumn("_file_path", _normal_path(_decoded(F.col("_file_path")))).join(paths, "_file_path")
-    return read_observations(stacked.drop("_file_path"), accepted)
+    position = {c: F.array_position("header", c).cast("int") for c in USABLE_COLUMNS}
+    files = accepted.select(
+        _normal_path(F.col("path")).alias("_file_path"), "file_id", *[p.alias(f"_at_{c}") for c, p in position.items()]
+    )
+    needed, widest = accepted.agg(F.max(F.greatest(*position.values())), F.max(F.size("header"))).first()
+    cells = [f"c{k}" for k in range(needed or 1)]
+    scan = (
+        spark.read.schema(", ".join(f"{c} string" for c in cells))
+        .options(header=True, multiLine=True, escape='"', maxColumns=max(20480, (widest or 0) + 1))
+        .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+        .csv(root)
+        .select(F.array(*cells).alias("_cells"), _normal_path(_decoded(F.col("_metadata.file_path"))).alias("_file_path"))
+    )
+    rows = scan.join(files, "_file_path")
+    texts = {c: F.get("_cells", F.col(f"_at_{c}") - 1) for c in USABLE_COLUMNS}
+    return read_observations(
+        rows.select("file_id", *[F.when(F.trim(text) != "", text).alias(c) for c, text in texts.items()]), accepted
+    )
 
 
 def _decoded(uri: F.Column) -> F.Column:
