@@ -28,6 +28,8 @@ KEYS = ("station",)
 CALENDAR_ALIASES = ("W", "M", "ME", "Q", "QE", "Y", "MS", "QS", "B")
 # Fixed units in minutes: T is one minute, H one hour, D one day.
 FIXED_UNITS = {"T": 1, "H": 60, "D": 1440}
+# Multiples go up to LARGEST_MULTIPLE, so that no label leaves the range of timestamps.
+LARGEST_MULTIPLE = 100_000
 FREQUENCY_PATTERN = r"^([0-9]*)(T|H|D|W|ME|MS|M|QE|QS|Q|Y|B)$"
 
 
@@ -57,7 +59,7 @@ def parse_frequency(text: str | None) -> Frequency:
     """Parse a frequency; null or blank means hourly. Raises ValueError for anything else invalid."""
     t = (text or "").strip() or "H"
     m = re.fullmatch(FREQUENCY_PATTERN, t)
-    if not m or (m.group(1) and int(m.group(1)) < 1):
+    if not m or not 1 <= int(m.group(1) or 1) <= LARGEST_MULTIPLE:
         raise ValueError(f"unsupported frequency {text!r}")
     return Frequency(t, int(m.group(1) or 1), m.group(2))
 
@@ -68,9 +70,9 @@ def frequency_route(text: F.Column) -> tuple[F.Column, F.Column, F.Column]:
     n_txt = F.regexp_extract(t, FREQUENCY_PATTERN, 1)
     unit = F.regexp_extract(t, FREQUENCY_PATTERN, 2)
     n = F.when(n_txt == "", F.lit(1)).otherwise(n_txt.try_cast("long"))
-    valid = t.rlike(FREQUENCY_PATTERN) & (n >= 1)
+    valid = t.rlike(FREQUENCY_PATTERN) & F.coalesce(n.between(1, LARGEST_MULTIPLE), F.lit(False))
     unit_minutes = F.when(unit == "T", 1).when(unit == "H", 60).when(unit == "D", 1440)
-    step = n * unit_minutes
+    step = F.when(valid, n * unit_minutes)
     route = (
         F.when(~valid, F.lit("rejected"))
         .when(step.isNull(), F.lit("calendar"))
@@ -78,7 +80,7 @@ def frequency_route(text: F.Column) -> tuple[F.Column, F.Column, F.Column]:
         .when(step < 60, F.lit("upsample"))
         .otherwise(F.lit("fixed"))
     )
-    return route, F.when(valid, step), t
+    return route, step, t
 
 
 def _origin_minutes(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,21 +93,24 @@ def _origin_minutes(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def fixed_bins(rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Mean of each measure in left-closed bins of ``step`` minutes counted from the first midnight.
+
+    ``rows`` is a gap-free hourly series per ``keys`` with the column ``step``, one value per series.
+    A bin is [origin + k*step, origin + (k+1)*step), labelled by its start. Rain is averaged, never
+    summed, and wind direction is averaged arithmetically, as the original run does.
+    """
+    origin = _origin_minutes(rows, keys).select(*keys, "_origin")
+    nth = F.floor((F.col("h") * 60 - F.col("_origin")) / F.col("step")).cast("long")
+    bins = rows.join(origin, list(keys)).groupBy(*keys, (F.col("_origin") + nth * F.col("step")).alias("_m"))
+    return bins.agg(*[F.avg(m).alias(m) for m in measures]).select(*keys, from_minutes("_m").alias("ts"), *measures)
+
+
 def downsample_fixed(
     hourly: DataFrame, step_minutes: int, keys: Sequence[str] = KEYS, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
-    """Mean of each measure in left-closed bins of ``step_minutes`` counted from the first midnight.
-
-    A bin is [origin + k*step, origin + (k+1)*step), labelled by its start. The hourly series is
-    gap-free, so every bin between the first and last holds rows. Rain is averaged, never summed,
-    and wind direction is averaged arithmetically, as the original run does.
-    """
-    origin = _origin_minutes(hourly, keys).select(*keys, "_origin")
-    binned = hourly.join(origin, list(keys)).withColumn(
-        "_bin", F.floor((F.col("h") * 60 - F.col("_origin")) / step_minutes).cast("long")
-    )
-    out = binned.groupBy(*keys, "_origin", "_bin").agg(*[F.avg(m).alias(m) for m in measures])
-    return out.select(*keys, from_minutes(F.col("_origin") + F.col("_bin") * step_minutes).alias("ts"), *measures)
+    """The hourly series in bins of ``step_minutes``; see fixed_bins."""
+    return fixed_bins(hourly.withColumn("step", F.lit(step_minutes).cast("long")), keys, measures)
 
 
 def downsample_fixed_many(
@@ -116,22 +121,8 @@ def downsample_fixed_many(
     Each hourly row is assigned to its bin under every frequency and all bins are averaged in a
     single aggregate, so the series is read once however many frequencies are asked for.
     """
-    origin = _origin_minutes(hourly, keys).select(*keys, "_origin")
-    per = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(name).alias("frequency"), F.lit(step).cast("long").alias("_step"))
-                for name, step in steps.items()
-            ]
-        )
-    ).alias("_f")
-    binned = hourly.join(origin, list(keys)).select("*", per).select("*", "_f.*").withColumn(
-        "_bin", F.floor((F.col("h") * 60 - F.col("_origin")) / F.col("_step")).cast("long")
-    )
-    out = binned.groupBy(*keys, "frequency", "_origin", "_step", "_bin").agg(*[F.avg(m).alias(m) for m in measures])
-    return out.select(
-        *keys, "frequency", from_minutes(F.col("_origin") + F.col("_bin") * F.col("_step")).alias("ts"), *measures
-    )
+    each = F.explode(F.create_map(*[F.lit(x) for name, step in steps.items() for x in (name, step)])).alias("frequency", "step")
+    return fixed_bins(hourly.select("*", each), [*keys, "frequency"], measures)
 
 
 def _calendar_period(alias: str, d: F.Column) -> F.Column:
@@ -169,30 +160,38 @@ def _period_label(alias: str, p: F.Column) -> F.Column:
     raise ValueError(f"unknown calendar alias {alias!r}")
 
 
-def downsample_calendar(
-    hourly: DataFrame, alias: str, n: int = 1, keys: Sequence[str] = KEYS, measures: Sequence[str] = MEASURES
-) -> DataFrame:
-    """Mean of each measure per calendar period, labelled by the period's documented date.
+def _by_alias(alias: F.Column, value: Callable[[str], F.Column]) -> F.Column:
+    """``value`` of the calendar alias that the column names."""
+    return F.coalesce(*[F.when(alias == a, value(a)) for a in CALENDAR_ALIASES])
 
-    'W' the Sunday ending its Monday-to-Sunday week; 'M'/'ME' the month's last day; 'Q'/'QE' the
-    quarter's last day; 'Y' 31 December; 'MS' and 'QS' the first day; 'B' the day itself on
+
+def calendar_bins(rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Mean of each measure per calendar period, labelled by the period's documented date at midnight.
+
+    ``rows`` is an hourly series per ``keys`` with the columns ``alias`` and ``n``, one value per series.
+    'W' is labelled by the Sunday ending its Monday-to-Sunday week; 'M'/'ME' by the month's last day;
+    'Q'/'QE' the quarter's last day; 'Y' 31 December; 'MS' and 'QS' the first day; 'B' the day itself on
     weekdays and the Friday before on weekends. For a multiple such as '2M', the first label is
-    that of the period holding the station's first row and later labels are ``n`` periods apart; a
+    that of the period holding the series' first row and later labels are ``n`` periods apart; a
     label at a period's end closes its ``n`` periods, one at the start opens them.
-    Labels are midnight timestamps.
     """
+    alias, n = F.col("alias"), F.col("n")
+    periods = rows.withColumn("_p", _by_alias(alias, lambda a: _calendar_period(a, F.to_date("hour"))))
+    first = periods.groupBy(*keys).agg(F.min("_p").alias("_first"))
+    since = (F.col("_p") - F.col("_first")) / n
+    nth = F.when(alias.isin("MS", "QS", "B"), F.floor(since)).otherwise(F.ceil(since)).cast("long")
+    bins = periods.join(first, list(keys)).groupBy(*keys, "alias", (F.col("_first") + nth * n).alias("_p"))
+    label = _by_alias(alias, lambda a: _period_label(a, F.col("_p")))
+    return bins.agg(*[F.avg(m).alias(m) for m in measures]).select(*keys, midnight(label).alias("ts"), *measures)
+
+
+def downsample_calendar(
+    hourly: DataFrame, alias: str, n: int = 1, keys: Sequence[str] = KEYS, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """The hourly series per ``n`` periods of a calendar alias; see calendar_bins."""
     if alias not in CALENDAR_ALIASES:
         raise ValueError(f"unknown calendar alias {alias!r}")
-    d = F.to_date("hour")
-    df = hourly.withColumn("_p", _calendar_period(alias, d))
-    if n > 1:
-        first = df.groupBy(*keys).agg(F.min("_p").alias("_p0"))
-        to_label = F.floor if alias in ("MS", "QS", "B") else F.ceil
-        df = df.join(first, list(keys)).withColumn(
-            "_p", F.col("_p0") + to_label((F.col("_p") - F.col("_p0")) / n).cast("long") * n
-        )
-    out = df.groupBy(*keys, "_p").agg(*[F.avg(m).alias(m) for m in measures])
-    return out.select(*keys, midnight(_period_label(alias, F.col("_p"))).alias("ts"), *measures)
+    return calendar_bins(hourly.select("*", F.lit(alias).alias("alias"), F.lit(n).cast("long").alias("n")), keys, measures)
 
 
 def downsample_calendar_many(
@@ -205,9 +204,7 @@ def downsample_calendar_many(
     ).alias("_a")
     df = hourly.select("*", per).select("*", "_a.*")
     out = df.groupBy(*keys, "alias", "_p").agg(*[F.avg(m).alias(m) for m in measures])
-    label = F.lit(None).cast("date")
-    for a in aliases:
-        label = F.when(F.col("alias") == a, _period_label(a, F.col("_p"))).otherwise(label)
+    label = _by_alias(F.col("alias"), lambda a: _period_label(a, F.col("_p")))
     return out.select(*keys, "alias", midnight(label).alias("ts"), *measures)
 
 

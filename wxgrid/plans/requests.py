@@ -2,101 +2,105 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxgrid.functions.parsing import round_half_even
 from wxgrid.operators import frequency as fq
-from wxgrid.plans.pipeline import Options, Run
-from wxgrid.schema import MEASURES, short_name
+from wxgrid.plans.pipeline import Options, Run, finish_series
+from wxgrid.schema import MEASURES
 from wxgrid.session import materialize
 from wxgrid.sources import catalog as cat
 from wxgrid.sources.observations import read_observations
 
 
-def _request_files(requests: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(requests with normalised target and route, request -> accepted file pairs)."""
-    route, step, text = fq.frequency_route(F.col("frequency"))
-    req = requests.select(
-        "request_id",
-        F.regexp_replace(F.trim("target"), "/+$", "").alias("_target"),
-        text.alias("_frequency"),
-        route.alias("route"),
-        step.alias("_step"),
-    )
+def target_files(targets: DataFrame, files: DataFrame) -> DataFrame:
+    """The accepted files (target, file_id) that each distinct ``target`` covers.
+
+    A target naming a catalogued file covers that file; otherwise it is a folder and covers what a
+    default run there processes.
+    """
     catalog = cat.file_catalog(files)
-    audited = cat.header_audit(cat.select_deliveries(catalog))
-    by_path = req.join(audited.select(F.col("path").alias("_target"), "file_id", "accepted"), "_target")
-    is_path = by_path.select("request_id").distinct().withColumn("_is_path", F.lit(True))
-    latest = cat.latest_delivery_per_folder(catalog).select(F.col("folder").alias("_target"), "file_id")
-    latest = latest.join(audited.select("file_id", "accepted"), "file_id")
-    by_folder = req.join(is_path, "request_id", "left_anti").join(latest, "_target")
-    pairs = by_path.select("request_id", "file_id", "accepted").unionByName(
-        by_folder.select("request_id", "file_id", "accepted")
-    )
-    return req, pairs
+    audited = cat.header_audit(cat.select_deliveries(catalog)).select("path", "file_id", "accepted")
+    by_path = targets.join(audited.withColumnRenamed("path", "target"), "target")
+    latest = cat.latest_delivery_per_folder(catalog).select(F.col("folder").alias("target"), "file_id")
+    folders = targets.join(audited.select(F.col("path").alias("target")), "target", "left_anti")
+    by_folder = folders.join(latest, "target").join(audited.select("file_id", "accepted"), "file_id")
+    return by_path.unionByName(by_folder).where("accepted").select("target", "file_id").distinct()
 
 
 def route_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Per request: route ('pass', 'upsample', 'fixed', 'calendar' or 'rejected'), accepted file
     count, whether it will run, and the reason when it will not.
 
-    The target is trimmed and loses a trailing '/'. A target naming a catalogued file covers that
-    file if its header is accepted; otherwise it is a folder and covers the accepted files of what
-    a default run there processes. Frequencies are trimmed; null or blank means hourly.
+    Targets are trimmed and lose a trailing '/'; see target_files for what they cover. Frequencies are
+    trimmed; null or blank means hourly. ``step`` is the frequency in minutes, where it has one.
     """
-    req, pairs = _request_files(requests, files)
-    counts = pairs.where("accepted").groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("files"))
-    out = req.join(counts, "request_id", "left").withColumn("files", F.coalesce("files", F.lit(0)))
+    route, step, text = fq.frequency_route(F.col("frequency"))
+    req = requests.select(
+        "request_id",
+        F.regexp_replace(F.trim("target"), "/+$", "").alias("target"),
+        text.alias("frequency"),
+        route.alias("route"),
+        step.alias("step"),
+    )
+    counts = target_files(req.select("target").distinct(), files).groupBy("target").agg(F.count(F.lit(1)).cast("int").alias("files"))
+    out = req.join(counts, "target", "left").withColumn("files", F.coalesce("files", F.lit(0)))
     reason = (
-        F.when(F.col("route") == "rejected", F.concat(F.lit("unsupported frequency '"), F.col("_frequency"), F.lit("'")))
-        .when(F.col("files") == 0, F.concat(F.lit("no accepted observation file at '"), F.col("_target"), F.lit("'")))
+        F.when(F.col("route") == "rejected", F.concat(F.lit("unsupported frequency '"), F.col("frequency"), F.lit("'")))
+        .when(F.col("files") == 0, F.concat(F.lit("no accepted observation file at '"), F.col("target"), F.lit("'")))
     )
+    accepted = (F.col("route") != "rejected") & (F.col("files") > 0)
     return out.select(
-        "request_id",
-        "route",
-        "files",
-        ((F.col("route") != "rejected") & (F.col("files") > 0)).alias("accepted"),
-        reason.alias("reason"),
-        F.col("_frequency").alias("frequency"),
-        "_step",
+        "request_id", "route", "files", accepted.alias("accepted"), reason.alias("reason"), "target", "frequency", "step"
     )
 
 
+def _at_frequencies(filled: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The hourly series of each target at each frequency ``wanted`` of it, one branch per route."""
+    keys = ["target", "frequency", "station"]
+    columns = [*keys, "hour", *MEASURES]
+
+    def asked(route: str) -> DataFrame:
+        return wanted.where(F.col("route") == route).select("target", "frequency", "step")
+
+    unit = F.regexp_extract("frequency", fq.FREQUENCY_PATTERN, 2)
+    n = F.coalesce(F.regexp_extract("frequency", fq.FREQUENCY_PATTERN, 1).try_cast("long"), F.lit(1))
+    frames = [
+        filled.join(asked("pass"), "target").select(columns),
+        fq.fixed_bins(filled.join(asked("fixed"), "target"), keys).withColumnRenamed("ts", "hour").select(columns),
+        fq.calendar_bins(filled.join(asked("calendar"), "target").select("*", unit.alias("alias"), n.alias("n")), keys)
+        .withColumnRenamed("ts", "hour")
+        .select(columns),
+    ]
+    # Steps under an hour are whole minutes, so there are at most 59 of them.
+    steps = [row["step"] for row in asked("upsample").select("step").distinct().collect()]
+    if steps:
+        finer = fq.upsample_many(filled.join(asked("upsample"), "target", "left_semi"), steps, ["target", "station"])
+        finer = finer.withColumnsRenamed({"step_minutes": "step", "ts": "hour"})
+        frames.append(finer.join(asked("upsample"), ["target", "step"]).select(columns))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def series_for_requests(spark: SparkSession, requests: DataFrame, files: DataFrame, observations: DataFrame) -> DataFrame:
     """The finished series of each accepted request at its frequency, plus one row per rejection.
 
-    Every request is its own run: its files' rows are keyed by request id, so overlapping
-    requests never mix. The hourly series of all requests is computed once and materialised;
-    then each distinct frequency (a handful of aliases, known once the routing is done) is
-    produced by the operator its route names, and the results are stacked.
+    Every target is its own run, so overlapping ones never mix. Requests for the same target share its
+    run, and those for the same frequency share the finished series too.
     """
-    routed = materialize(route_requests(requests, files))
-    _, pairs = _request_files(requests, files)
-    run_files = pairs.where("accepted").join(routed.where("accepted").select("request_id"), "request_id")
-    audited = cat.header_audit(cat.select_deliveries(cat.file_catalog(files))).where("accepted")
-    raw = read_observations(observations, audited).join(run_files.select("request_id", "file_id"), "file_id")
-    keys = ("request_id", "station")
-    run = Run(raw, Options.preset("as_coded"), keys)
-    filled = materialize(run.filled.join(routed.select("request_id", "frequency"), "request_id"))
-    frames = []
-    for row in routed.where("accepted").select("frequency").distinct().collect():
-        f = fq.parse_frequency(row["frequency"])
-        part = filled.where(F.col("frequency") == row["frequency"]).drop("frequency")
-        s = fq.to_frequency(part, f.text, keys, MEASURES)
-        frames.append(s.withColumn("frequency", F.lit(f.text)))
-    cols = ["request_id", "frequency", "station", "ts", *MEASURES]
-    if frames:
-        series = frames[0]
-        for s in frames[1:]:
-            series = series.unionByName(s)
-        series = series.select(*cols)
-    else:
-        series = spark.createDataFrame([], "request_id long, frequency string, station string, ts timestamp_ntz").select(
-            "*", *[F.lit(None).cast("double").alias(m) for m in MEASURES]
-        )
-    done = routed.select("request_id", "route", "accepted", "reason").join(series, "request_id", "left")
-    return done.select(
-        "request_id", "route", "accepted", "reason", "frequency", "station", "ts",
-        *[round_half_even(F.col(m), 2).alias(short_name(m)) for m in MEASURES],
+    routed = materialize(route_requests(requests, files), "request-routes")
+    wanted = routed.where("accepted").select("target", "frequency", "route", "step").distinct()
+    covered = target_files(wanted.select("target").distinct(), files)
+    raw = read_observations(observations, cat.accepted_files(files)).join(covered, "file_id")
+    options = Options.preset("as_coded")
+    run = Run(raw, options, ("target", "station"))
+    rows = materialize(_at_frequencies(run.filled_table, wanted), "requested-rows")
+    frequencies = wanted.select("target", "frequency")
+    series = finish_series(
+        rows, run.sun.join(frequencies, "target"), run.missing.join(frequencies, "target"), options, ("target", "frequency", "station")
+    )
+    answers = routed.select("request_id", "route", "accepted", "reason", "target", "frequency")
+    return answers.join(series, ["target", "frequency"], "left").drop("target").select(
+        "request_id", "route", "accepted", "reason", "frequency", "station", *[c for c in series.columns if c not in ("target", "frequency", "station")]
     )

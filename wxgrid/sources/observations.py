@@ -127,12 +127,13 @@ def keyed_rows(raw: DataFrame, others=()) -> DataFrame:
     )
 
 
-def typed_observations(raw: DataFrame, extra_keys=(), told_apart_by=()) -> DataFrame:
+def typed_observations(raw: DataFrame, extra_keys=(), told_apart_by=(), digest: str | None = None) -> DataFrame:
     """Typed, deduplicated observations: the common input of every cleaning operator.
 
     Rows equal in station (see keyed_rows), time and trimmed value texts count once; each value becomes a double when it is a plain number and null otherwise.
     ``extra_keys`` are carried in front of the station and take part in the distinct; rows that
-    differ in a column of ``told_apart_by`` both stay, without that column.
+    differ in a column of ``told_apart_by`` both stay, without that column. ``digest`` names a column to add with a hash of the value texts, which
+    tells rows apart that are equal only as numbers.
     """
     distinct_rows = (
         keyed_rows(raw, [*extra_keys, *told_apart_by])
@@ -141,4 +142,5 @@ def typed_observations(raw: DataFrame, extra_keys=(), told_apart_by=()) -> DataF
         .repartition(*extra_keys, "station", "ts")
         .distinct()
     )
-    return distinct_rows.select(*extra_keys, "station", "ts", *[parse_number(c).alias(c) for c in VALUE_COLUMNS])
+    texts = [F.sha2(F.to_json(F.struct(*VALUE_COLUMNS)), 256).alias(digest)] if digest else []
+    return distinct_rows.select(*extra_keys, "station", "ts", *texts, *[parse_number(c).alias(c) for c in VALUE_COLUMNS])
