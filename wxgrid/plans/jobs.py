@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from wxgrid.functions.parsing import parse_number, round_half_even
 from wxgrid.operators import audit, clean, deliveries, frequency, hourly, periods, quality, stations, sun
 from wxgrid.plans.pipeline import Options, Run, clean_observations
-from wxgrid.schema import MEASURES, NOT_INTERPOLATED, VALUE_COLUMNS, short_name
+from wxgrid.schema import MEASURES, NOT_INTERPOLATED, short_name
 from wxgrid.session import materialize, work_dir
 from wxgrid.sources import catalog as cat
 from wxgrid.sources import observations as obs
 from wxgrid.sources.tables import Archive
-from wxgrid.sources.writers import write_directory_csv, write_partitioned, write_series_csv
+from wxgrid.sources.writers import write_directory_csv, write_partitioned
 
 
 # ---------------------------------------------------------------- shared stages
