@@ -8,7 +8,6 @@ Each stage's result is written under the shared checkpoint folder and read back
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wxgrid.llm.jobs import tokenizer_file
 from wxgrid.llm.mixing import mixed_documents
