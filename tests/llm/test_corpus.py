@@ -60,6 +60,26 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_of_a_missing_original_stay_together(spark):
+    """The copies are made up: each has four other words, so most pairs aren't linked but by way of others."""
+    base, choose, rows = made_up(300), random.Random(8), []
+    for k in range(300):
+        words = list(base)
+        for at in choose.sample(range(300), 4):
+            words[at] = f"changed{k}x{at}"
+        rows.append((k, " ".join(words)))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (split(text) for _, text in rows)]
+    root = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if root[i] != root[j] and 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    assert set(root) == {0}
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {row.doc_id: row.component_id for row in found.collect()} == dict(enumerate(root))
+
+
 def test_repeated_passages_are_found_and_taken_out(docs):
     found = passages.repeated_passages(docs).where("doc_id >= 20").collect()
     assert [(row.doc_id, row.first_word, row.n_words, row.source_id) for row in found] == [(21, 60, 70, 20)]

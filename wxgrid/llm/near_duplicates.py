@@ -24,6 +24,7 @@ from wxgrid.session import materialize
 SLOTS = 96
 BAND_ROWS = (4, 16)
 MISS = 1e-5
+LEADERS = 16
 _U = np.uint64
 _FRACTION = 25
 
@@ -121,11 +122,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     groups of copies cost one comparison and all point to their smallest id; a null doc_id is never a
     component's id unless the component has no other, and is then kept.
 
-    In every band bucket, all members are compared with one leader, the member that meets most others.
+    In every band bucket, all members are first compared with one leader, the member that meets most others.
     Nodes whose buckets still hold several components are banded again with four times as many slots
-    a band, which parts the copies of one original that differ too much from each other. Comparisons
-    thus grow with the number of documents, never with the square of a group. A pair at the very
-    threshold goes unseen with a chance of about 1e-5; found pairs are verified on their full sets.
+    a band, where close copies of a missing original meet. Buckets of the first bands that are split even
+    then get more leaders, until each is one component or all pairs across its components have been
+    compared. A group with a common original thus costs one comparison a document; only members that no
+    link joins are compared with each other. A pair at the very threshold goes unseen with a chance of
+    about 1e-5; found pairs are verified on their full sets.
     """
     schema = "doc_id long, text_hash long, n_shingles long, node long, signature array<int>"
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
@@ -158,6 +161,16 @@ def _links(read: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataF
     # An estimate so far below the threshold has a chance under one in a million.
     least = int(slots * (similarity - 5 * math.sqrt(similarity * (1 - similarity) / slots)))
     alike = F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda x: x))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs that are links, by their signatures first and their full sets after."""
+        signed, text = texts.select("node", "signature"), texts.select("node", "text")
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = pairs.join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b").where(alike >= least).select("a", "b")
+        pairs = pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
+        return materialize(pairs.mapInArrow(_verify(width, percent), "a long, b long"), "verified")
+
+    rest = None
     open_nodes = nodes.select("node", "signature", F.col("node").alias("root"))
     for rows in BAND_ROWS:
         bands = F.lit(_bands(slots, rows, similarity))
@@ -172,15 +185,32 @@ def _links(read: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataF
         # The original of many near copies meets most of them, in most buckets: it leads them all.
         met = members.groupBy("node").agg(F.sum("n").alias("met"))
         leading = members.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node", "root")).alias("a")).select("bucket", F.col("a.node").alias("a"), F.col("a.root").alias("root_a"))
-        pairs = members.withColumnRenamed("node", "b").join(leading, "bucket").where("root <> root_a")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        signed = texts.select("node", "signature")
-        pairs = pairs.join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b").where(alike >= least).select("a", "b")
-        text = texts.select("node", "text")
-        pairs = pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
-        new = materialize(pairs.mapInArrow(_verify(width, percent), "a long, b long"), "verified")
+        new = verified(members.withColumnRenamed("node", "b").join(leading, "bucket").where("root <> root_a"))
         found = new if found is None else found.unionByName(new)
-        placed = members.select("node", "bucket").join(components(found), "node", "left").withColumn("root", F.coalesce("root", "node"))
-        split = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("bucket")
-        open_nodes = placed.join(split, "bucket", "left_semi").select("node", "root").distinct().join(signed, "node")
-    return found
+        if rest is None:
+            # Leaders have been compared with all others of their bucket, so pairs are left among three or more.
+            rest = members.where("n > 2").join(leading, "bucket").where("node <> a").select("bucket", "node")
+            placed = members.select("node", "bucket").join(components(found), "node", "left").withColumn("root", F.coalesce("root", "node"))
+            split = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("bucket")
+            open_nodes = placed.join(split, "bucket", "left_semi").select("node", "root").distinct().join(texts.select("node", "signature"), "node")
+    # One bit a slot: a quick look at pairs before their signatures are fetched.
+    bits = [F.aggregate(F.slice("signature", at + 1, slots // 2), F.lit(0).cast("long"), lambda x, v: F.shiftleft(x, 1).bitwiseOR(v.bitwiseAND(1).cast("long"))) for at in (0, slots // 2)]
+    bits = texts.select("node", bits[0].alias("low"), bits[1].alias("high"))
+    equal = (1 + similarity) / 2
+    apart = int(slots * (1 - equal + 5 * math.sqrt(equal * (1 - equal) / slots)))
+    differ = F.bit_count(F.col("low").bitwiseXOR(F.col("low_a"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_a")))
+    leaders = LEADERS
+    while True:
+        placed = rest.select("bucket", "node").join(components(found), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        # Members of the largest component left needn't lead: all others do, sooner or later.
+        sizes = placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
+        split = sizes.agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
+        split = split.select("bucket", F.col("most.root").alias("largest"), (F.col("n") - F.col("most.n")).alias("others"))
+        drawn = F.pmod(F.xxhash64("node", "bucket", F.lit(leaders)), F.lit(1 << 30)) * F.col("others") < leaders * (1 << 30)
+        rest = materialize(placed.join(split, "bucket").join(bits, "node").withColumn("leads", (F.col("root") != F.col("largest")) & drawn), "split")
+        if rest.isEmpty():
+            return found
+        leading = rest.where("leads").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("low").alias("low_a"), F.col("high").alias("high_a"))
+        pairs = rest.withColumnRenamed("node", "b").join(leading, "bucket").where("root <> root_a").where(differ <= apart)
+        found = found.unionByName(verified(pairs))
+        rest, leaders = rest.where("not leads"), 4 * leaders
