@@ -116,6 +116,15 @@ def test_token_files_read_back(spark, docs, tmp_path, bits):
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_signs_after_letters_that_the_tokenizer_takes_apart():
+    definition = jobs.tokenizer_file("word_bpe_49k.json").decode()
+    tokenizer, encoder = Tokenizer.from_str(definition), token_files.word_encoder(definition)
+    for letter in ["a", "\u00e9", "\u09df", "\u095c", "\u0130", "\u6f22"]:
+        for signs in [".", ",", "?)", "!"]:
+            text = f"Ab{letter}{signs} {letter}{signs}"
+            assert np.frombuffer(token_files.encode_text(encoder, text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_mix_reaches_targets(docs):
     taken = mixing.words_taken(mixing.mix_sources(docs)).toPandas()
     assert len(taken) == docs.count()

@@ -72,7 +72,8 @@ def word_encoder(definition: str) -> WordMemory:
         parts = []
         for word in words:
             bare = word.rstrip(SIGNS)
-            if not bare or not bare[-1].isalnum() or "<" in word:
+            # The tokenizer takes some other letters apart, into a last mark that joins the signs after it.
+            if not bare or not bare.isascii() or not bare[-1].isalnum() or "<" in word:
                 bare = word
             parts.append((bare.lower() if bare.isascii() and "<" not in bare else bare, word[len(bare) :]))
         plain.join([part for pair in parts for part in pair])
