@@ -16,6 +16,7 @@ from wxgrid.llm.nearest import nearest
 from wxgrid.llm.top_products import top_products
 from wxgrid.llm.passages import repeated_passages
 from wxgrid.llm.pieces import decode_pieces, encode_pieces
+from wxgrid.llm.repeated_bytes import without_repeated_bytes
 from wxgrid.llm.suffix_tree import score_texts
 from wxgrid.llm.token_files import read_token_files, write_token_files
 from wxgrid.llm.toxicity import fit_examples, held_out, score_toxicity
@@ -90,3 +91,13 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too."""
     return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without strings of 200 bytes that occur elsewhere too, with a digest of it."""
+    left = without_repeated_bytes(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["n_bytes"])
+    return left.select(
+        "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
