@@ -34,11 +34,13 @@ def requests(spark, *asked):
 def test_routes_and_reasons(spark):
     files, _ = archive(spark)
     asked = requests(
-        spark, (" lcd/a/ ", None), ("lcd/a/12345.csv", "15T"), ("lcd/a", "X"), ("lcd/b", "D"), ("lcd/a", "99999999999999999999D"), ("lcd/a", "2M")
+        spark, (" lcd/a/ ", None), ("lcd/a/12345.csv", "15T"), ("lcd/a", "X"), ("lcd/b", "D"), ("lcd/a", "99999999999999999999D"), ("lcd/a", "2M"),
+        ("lcd/a", "0D"),
     )
     got = route_requests(asked, files).orderBy("request_id").collect()
     assert [(r.route, r.files, r.accepted) for r in got] == [
-        ("pass", 1, True), ("upsample", 1, True), ("rejected", 1, False), ("fixed", 0, False), ("rejected", 1, False), ("calendar", 1, True),
+        ("pass", 1, True), ("upsample", 1, True), ("rejected", 1, False), ("fixed", 0, False), ("fixed", 1, True), ("calendar", 1, True),
+        ("rejected", 1, False),
     ]
     assert got[2].reason == "unsupported frequency 'X'" and got[3].reason == "no accepted observation file at 'lcd/b'"
 

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxgrid.functions.timeaxis import from_days, from_minutes, midnight
+from wxgrid.functions.timeaxis import from_days, from_minutes, midnight, minute_index
 from wxgrid.operators.ordered import CHUNK_COL, chunk_of, known_neighbours
 from wxgrid.schema import MEASURES
 
@@ -28,8 +28,9 @@ KEYS = ("station",)
 CALENDAR_ALIASES = ("W", "M", "ME", "Q", "QE", "Y", "MS", "QS", "B")
 # Fixed units in minutes: T is one minute, H one hour, D one day.
 FIXED_UNITS = {"T": 1, "H": 60, "D": 1440}
-# Multiples go up to LARGEST_MULTIPLE, so that no label leaves the range of timestamps.
-LARGEST_MULTIPLE = 100_000
+# Larger multiples mean the same: one step from there is longer than any series. Labels end with the year 9999.
+LARGEST_MULTIPLE = 1_000_000_000
+LAST_LABEL = "9999-12-31"
 FREQUENCY_PATTERN = r"^([0-9]*)(T|H|D|W|ME|MS|M|QE|QS|Q|Y|B)$"
 
 
@@ -59,18 +60,26 @@ def parse_frequency(text: str | None) -> Frequency:
     """Parse a frequency; null or blank means hourly. Raises ValueError for anything else invalid."""
     t = (text or "").strip() or "H"
     m = re.fullmatch(FREQUENCY_PATTERN, t)
-    if not m or not 1 <= int(m.group(1) or 1) <= LARGEST_MULTIPLE:
+    n = m and min(int(m.group(1) or 1), LARGEST_MULTIPLE)
+    if not n:
         raise ValueError(f"unsupported frequency {text!r}")
-    return Frequency(t, int(m.group(1) or 1), m.group(2))
+    return Frequency(t, n, m.group(2))
+
+
+def multiple(text: F.Column) -> F.Column:
+    """How many units a frequency's text asks for: 1 without a number, null when it is 0."""
+    written = F.regexp_extract(text, FREQUENCY_PATTERN, 1)
+    digits = F.ltrim(written, F.lit("0"))
+    n = F.when(F.length(digits) > 9, LARGEST_MULTIPLE).otherwise(F.nullif(digits, F.lit("")).try_cast("long"))
+    return F.when(written == "", 1).otherwise(n).cast("long")
 
 
 def frequency_route(text: F.Column) -> tuple[F.Column, F.Column, F.Column]:
     """Column form of parse_frequency: (route, step in minutes or null, normalised text)."""
     t = F.coalesce(F.nullif(F.trim(text), F.lit("")), F.lit("H"))
-    n_txt = F.regexp_extract(t, FREQUENCY_PATTERN, 1)
     unit = F.regexp_extract(t, FREQUENCY_PATTERN, 2)
-    n = F.when(n_txt == "", F.lit(1)).otherwise(n_txt.try_cast("long"))
-    valid = t.rlike(FREQUENCY_PATTERN) & F.coalesce(n.between(1, LARGEST_MULTIPLE), F.lit(False))
+    n = multiple(t)
+    valid = t.rlike(FREQUENCY_PATTERN) & n.isNotNull()
     unit_minutes = F.when(unit == "T", 1).when(unit == "H", 60).when(unit == "D", 1440)
     step = F.when(valid, n * unit_minutes)
     route = (
@@ -93,24 +102,51 @@ def _origin_minutes(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def fixed_bins(rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Mean of each measure in left-closed bins of ``step`` minutes counted from the first midnight.
+def direction_mean(degrees: F.Column) -> F.Column:
+    """Mean direction: that of the sum of unit vectors, in degrees from 0 to below 360, to two decimals.
+
+    350 and 10 give 0. Null without directions, or when they cancel each other out.
+    """
+    east, north = F.avg(F.sin(F.radians(degrees))), F.avg(F.cos(F.radians(degrees)))
+    around = F.pmod(F.round(F.degrees(F.atan2(east, north)), 2), F.lit(360.0))
+    return F.when(F.hypot(east, north) >= 1e-6, around)
+
+
+AGGREGATES: dict[str, Callable[[F.Column], F.Column]] = {
+    "mean": F.avg, "sum": F.sum, "min": F.min, "max": F.max, "direction": direction_mean,
+}
+
+
+def aggregates(measures: Sequence[str], aggs: Mapping[str, str]) -> list[F.Column]:
+    """Each measure under the aggregate that ``aggs`` names for it, the mean by default; nulls are skipped."""
+    if unknown := {how for how in aggs.values() if how not in AGGREGATES}:
+        raise ValueError(f"unknown aggregates {sorted(unknown)}; there are {sorted(AGGREGATES)}")
+    return [AGGREGATES[aggs.get(m, "mean")](F.col(m)).alias(m) for m in measures]
+
+
+def fixed_bins(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES, aggs: Mapping[str, str] = {}, series: DataFrame | None = None
+) -> DataFrame:
+    """Each measure in left-closed bins of ``step`` minutes counted from the first midnight.
 
     ``rows`` is a gap-free hourly series per ``keys`` with the column ``step``, one value per series.
-    A bin is [origin + k*step, origin + (k+1)*step), labelled by its start. Rain is averaged, never
-    summed, and wind direction is averaged arithmetically, as the original run does.
+    A bin is [origin + k*step, origin + (k+1)*step), labelled by its start. The original run averages all
+    measures, rain and wind direction too; ``aggs`` names other aggregates (see AGGREGATES).
+
+    ``rows`` can also be readings with a time ``ts``; they go to the bins of the hourly ``series`` given with them.
     """
-    origin = _origin_minutes(rows, keys).select(*keys, "_origin")
-    nth = F.floor((F.col("h") * 60 - F.col("_origin")) / F.col("step")).cast("long")
+    origin = _origin_minutes(rows if series is None else series, keys).select(*keys, "_origin")
+    minute = F.col("h") * 60 if series is None else minute_index("ts")
+    nth = F.floor((minute - F.col("_origin")) / F.col("step")).cast("long")
     bins = rows.join(origin, list(keys)).groupBy(*keys, (F.col("_origin") + nth * F.col("step")).alias("_m"))
-    return bins.agg(*[F.avg(m).alias(m) for m in measures]).select(*keys, from_minutes("_m").alias("ts"), *measures)
+    return bins.agg(*aggregates(measures, aggs)).select(*keys, from_minutes("_m").alias("ts"), *measures)
 
 
 def downsample_fixed(
-    hourly: DataFrame, step_minutes: int, keys: Sequence[str] = KEYS, measures: Sequence[str] = MEASURES
+    hourly: DataFrame, step_minutes: int, keys: Sequence[str] = KEYS, measures: Sequence[str] = MEASURES, aggs: Mapping[str, str] = {}
 ) -> DataFrame:
     """The hourly series in bins of ``step_minutes``; see fixed_bins."""
-    return fixed_bins(hourly.withColumn("step", F.lit(step_minutes).cast("long")), keys, measures)
+    return fixed_bins(hourly.withColumn("step", F.lit(step_minutes).cast("long")), keys, measures, aggs)
 
 
 def downsample_fixed_many(
@@ -165,8 +201,10 @@ def _by_alias(alias: F.Column, value: Callable[[str], F.Column]) -> F.Column:
     return F.coalesce(*[F.when(alias == a, value(a)) for a in CALENDAR_ALIASES])
 
 
-def calendar_bins(rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Mean of each measure per calendar period, labelled by the period's documented date at midnight.
+def calendar_bins(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = MEASURES, aggs: Mapping[str, str] = {}, series: DataFrame | None = None
+) -> DataFrame:
+    """Each measure per calendar period, labelled by the period's documented date at midnight.
 
     ``rows`` is an hourly series per ``keys`` with the columns ``alias`` and ``n``, one value per series.
     'W' is labelled by the Sunday ending its Monday-to-Sunday week; 'M'/'ME' by the month's last day;
@@ -174,24 +212,54 @@ def calendar_bins(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]
     weekdays and the Friday before on weekends. For a multiple such as '2M', the first label is
     that of the period holding the series' first row and later labels are ``n`` periods apart; a
     label at a period's end closes its ``n`` periods, one at the start opens them.
+
+    ``aggs`` and ``series`` are as in fixed_bins.
     """
     alias, n = F.col("alias"), F.col("n")
-    periods = rows.withColumn("_p", _by_alias(alias, lambda a: _calendar_period(a, F.to_date("hour"))))
-    first = periods.groupBy(*keys).agg(F.min("_p").alias("_first"))
+    at = "hour" if series is None else "ts"
+    periods = rows.withColumn("_p", _by_alias(alias, lambda a: _calendar_period(a, F.to_date(at))))
+    starts = periods if series is None else series.withColumn("_p", _by_alias(alias, lambda a: _calendar_period(a, F.to_date("hour"))))
+    first = starts.groupBy(*keys).agg(F.min("_p").alias("_first"))
     since = (F.col("_p") - F.col("_first")) / n
     nth = F.when(alias.isin("MS", "QS", "B"), F.floor(since)).otherwise(F.ceil(since)).cast("long")
     bins = periods.join(first, list(keys)).groupBy(*keys, "alias", (F.col("_first") + nth * n).alias("_p"))
-    label = _by_alias(alias, lambda a: _period_label(a, F.col("_p")))
-    return bins.agg(*[F.avg(m).alias(m) for m in measures]).select(*keys, midnight(label).alias("ts"), *measures)
+    last = F.lit(LAST_LABEL).cast("date")
+    label = _by_alias(alias, lambda a: _period_label(a, F.least(F.col("_p"), _calendar_period(a, last))))
+    return bins.agg(*aggregates(measures, aggs)).select(*keys, midnight(F.least(label, last)).alias("ts"), *measures)
 
 
 def downsample_calendar(
-    hourly: DataFrame, alias: str, n: int = 1, keys: Sequence[str] = KEYS, measures: Sequence[str] = MEASURES
+    hourly: DataFrame, alias: str, n: int = 1, keys: Sequence[str] = KEYS, measures: Sequence[str] = MEASURES, aggs: Mapping[str, str] = {}
 ) -> DataFrame:
     """The hourly series per ``n`` periods of a calendar alias; see calendar_bins."""
     if alias not in CALENDAR_ALIASES:
         raise ValueError(f"unknown calendar alias {alias!r}")
-    return calendar_bins(hourly.select("*", F.lit(alias).alias("alias"), F.lit(n).cast("long").alias("n")), keys, measures)
+    return calendar_bins(hourly.select("*", F.lit(alias).alias("alias"), F.lit(n).cast("long").alias("n")), keys, measures, aggs)
+
+
+def aggregated_series(
+    hourly: DataFrame, frequency: str, aggs: Mapping[str, str], readings: DataFrame | None = None, keys: Sequence[str] = KEYS,
+    measures: Sequence[str] = MEASURES,
+) -> DataFrame:
+    """The hourly series per bin of a frequency above an hour, each measure under its own aggregate: keys, ts, measures.
+
+    Directions can't be interpolated or averaged as numbers, so an hourly direction is already wrong near north.
+    With ``readings`` (keys, ts and the measures as observed), measures under 'direction' are taken from those
+    instead; a bin without readings has none.
+    """
+    f = parse_frequency(frequency)
+    if f.route not in ("fixed", "calendar"):
+        raise ValueError(f"{frequency!r} is not longer than an hour")
+    bins = fixed_bins if f.route == "fixed" else calendar_bins
+    named = {"step": f.minutes} if f.route == "fixed" else {"alias": f.unit, "n": f.n}
+    columns = [F.lit(value).cast("string" if name == "alias" else "long").alias(name) for name, value in named.items()]
+    around = [m for m in measures if aggs.get(m) == "direction" and readings is not None]
+    series = hourly.select("*", *columns)
+    out = bins(series, keys, [m for m in measures if m not in around], aggs)
+    if around:
+        pointed = readings.where(F.coalesce(*around).isNotNull()).select(*keys, "ts", *around, *columns)
+        out = out.join(bins(pointed, keys, around, aggs, series), [*keys, "ts"], "left")
+    return out.select(*keys, "ts", *measures)
 
 
 def downsample_calendar_many(

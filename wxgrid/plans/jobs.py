@@ -8,7 +8,9 @@ write under the session's checkpoint folder and return what they wrote, read bac
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -265,6 +267,23 @@ def downsample_calendar(spark: SparkSession, root: str) -> DataFrame:
     return frequency.downsample_calendar_many(f, frequency.CALENDAR_ALIASES, measures=CALENDAR_COLUMNS)
 
 
+AGGREGATES = {"HourlyPrecipitation": "sum", "HourlyWindGustSpeed": "max", "HourlyWindDirection": "direction"}
+
+
+def series_with_aggregates(spark: SparkSession, root: str, aggs: Mapping[str, str] = AGGREGATES) -> DataFrame:
+    """The documented series per three hours, day and month: rain summed, the strongest gust, wind around the compass.
+
+    ``aggs`` names another aggregate than the mean for any measure. The wind's direction comes from the readings.
+    """
+    run = _run(spark, root, "intended")
+    run.typed = materialize(run.typed, "typed")
+    frames = [
+        frequency.aggregated_series(run.filled_table, name, aggs, run.typed).withColumn("frequency", F.lit(name)) for name in ("3H", "D", "M")
+    ]
+    named = [F.col(m).alias(short_name(m)) for m in MEASURES]
+    return reduce(DataFrame.unionByName, frames).select("station", "frequency", F.col("ts").alias("DATE"), *named)
+
+
 # ---------------------------------------------------------------- station directory
 
 

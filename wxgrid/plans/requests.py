@@ -66,7 +66,7 @@ def _at_frequencies(filled: DataFrame, wanted: DataFrame) -> DataFrame:
         return wanted.where(F.col("route") == route).select("target", "frequency", "step")
 
     unit = F.regexp_extract("frequency", fq.FREQUENCY_PATTERN, 2)
-    n = F.coalesce(F.regexp_extract("frequency", fq.FREQUENCY_PATTERN, 1).try_cast("long"), F.lit(1))
+    n = fq.multiple(F.col("frequency"))
     frames = [
         filled.join(asked("pass"), "target").select(columns),
         fq.fixed_bins(filled.join(asked("fixed"), "target"), keys).withColumnRenamed("ts", "hour").select(columns),
