@@ -8,7 +8,7 @@ write under the session's checkpoint folder and return what they wrote, read bac
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import reduce
 
@@ -366,17 +366,17 @@ def export_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 
-def _described(spark: SparkSession, root: str) -> DataFrame:
+def _before_and_after(spark: SparkSession, root: str, statistics: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``statistics`` of the source rows and of the processed series, told apart by ``stage``."""
     run = _run(spark, root)
     run.typed = materialize(run.typed, "typed")
-    src = quality.describe_measures(run.typed).withColumn("stage", F.lit("source"))
-    prc = quality.describe_measures(run.filled).withColumn("stage", F.lit("processed"))
-    return src.unionByName(prc)
+    stages = {"source": run.typed, "processed": run.filled_table}
+    return reduce(DataFrame.unionByName, [statistics(rows).withColumn("stage", F.lit(name)) for name, rows in stages.items()])
 
 
 def describe_measures(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics per station and measure, on the source rows and on the processed series."""
-    return _described(spark, root).select("station", "stage", "measure", *quality.STATISTICS)
+    return _before_and_after(spark, root, quality.describe_measures).select("station", "stage", "measure", *quality.STATISTICS)
 
 
 def null_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -389,12 +389,12 @@ def null_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def mean_drift(spark: SparkSession, root: str) -> DataFrame:
     """Relative change of each measure's mean from source to processed."""
-    return quality.mean_drift(_described(spark, root))
+    return quality.mean_drift(_before_and_after(spark, root, quality.measure_means))
 
 
 def stats_drift(spark: SparkSession, root: str) -> DataFrame:
     """One drift figure per station over all statistics and measures."""
-    return quality.stats_drift(_described(spark, root))
+    return quality.stats_drift(_before_and_after(spark, root, quality.describe_measures))
 
 
 def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
