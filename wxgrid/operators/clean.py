@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxgrid.functions.parsing import is_rejected, parse_number
@@ -72,7 +72,8 @@ def collapse_timestamps(typed: DataFrame, keys: Sequence[str] = KEYS) -> DataFra
     return typed.groupBy(*keys, "ts").agg(*[F.avg(c).alias(c) for c in VALUE_COLUMNS])
 
 
-def _slot_counts(collapsed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def slot_counts(collapsed: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Rows at each time of day and how many of them lack each measure; counts of parts of a series add up."""
     return (
         collapsed.withColumn("slot", time_of_day("ts"))
         .groupBy(*keys, "slot")
@@ -95,9 +96,11 @@ def sparse_slots(
     count. The counting is one aggregate; the station total is a window over at most 86,400 slot
     rows per station.
     """
-    from pyspark.sql import Window
+    return sparse_from_counts(slot_counts(collapsed, keys), keys, max_null_share, bases)
 
-    counts = _slot_counts(collapsed, keys)
+
+def sparse_from_counts(counts: DataFrame, keys: Sequence[str] = KEYS, max_null_share: float = 0.5, bases=("all", "slot")) -> DataFrame:
+    """sparse_slots from the counts of slot_counts."""
     counts = counts.withColumn("_total", F.sum("_rows").over(Window.partitionBy(*keys)))
     frames = []
     for basis in bases:

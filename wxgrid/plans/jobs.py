@@ -124,7 +124,7 @@ def unparseable_values(spark: SparkSession, root: str) -> DataFrame:
     The rejected values are written apart from the clean table (both under the work folder);
     the report is aggregated from the written quarantine.
     """
-    deduped = obs.dedupe_rows(_raw(spark, root)).drop("copies")
+    deduped = materialize(obs.dedupe_rows(_raw(spark, root)).drop("copies"), "distinct-rows")
     out = work_dir(spark, "quarantine")
     write_partitioned(clean.coerce_numeric(deduped), f"{out}/clean", None)
     rejected = clean.rejected_values(deduped)

@@ -58,9 +58,11 @@ def read_observations(observations: DataFrame, accepted: DataFrame) -> DataFrame
     )
 
 
-def read_observation_files(spark: SparkSession, root: str, accepted: DataFrame) -> DataFrame:
+def read_observation_files(spark: SparkSession, root: str | list[str], accepted: DataFrame) -> DataFrame:
     """Rows of the accepted CSV files under ``root``, each bound through its own file's header.
 
+    ``root`` is a folder, or a list of files when only those are to be opened.
+
     All files are read in one scan under numbered columns, since their orders differ, and joined with
     their headers by path; a name that a header repeats means its first column. Quoted values may hold
     commas, quotes and line breaks. Blank texts are null. Only the width of the widest header comes to
