@@ -8,7 +8,9 @@ Each stage's result is written under the shared checkpoint folder and read back
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wxgrid.llm.columns import unused
 from wxgrid.llm.jobs import tokenizer_file
 from wxgrid.llm.mixing import mixed_documents
 from wxgrid.llm.near_duplicates import near_duplicates
@@ -20,29 +22,42 @@ from wxgrid.sources.tables import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that are more likely toxic than not."""
+    """Drops documents that are more likely toxic than not.
+
+    Null and empty texts count as clean. Equal texts stay or go together, whatever their ids and other columns.
+    """
     model = fit_examples(docs, read_table(spark, folder, "labels"))
-    return score_toxicity(docs, model).where("score < 0.5").drop("score", "evidence")
+    score, evidence = unused(docs.columns, "_score"), unused(docs.columns, "_evidence")
+    return score_toxicity(docs, model, (score, evidence)).where(F.col(score) < 0.5).drop(score, evidence)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group, and repeated rows once."""
+    """Keeps the document with the smallest doc_id of each group, and repeated rows once.
+
+    Null and empty texts are alike to nothing, so each id keeps one row of them.
+    """
     kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes passages out of all documents but the first that has them."""
+    """Takes passages out of all documents but the first that has them.
+
+    A document goes if no word is left of it; null and short texts stay as they are.
+    """
     return without_passages(docs, materialize(repeated_passages(docs), "passages"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Takes each source's documents as often as its target weight asks."""
+    """Takes each source's documents as often as its target weight asks, sources interleaved.
+
+    A null source is a source of its own. Texts without words add nothing to a mix and go.
+    """
     return mixed_documents(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Adds the ids of each text."""
+    """Adds the ids of each text; a null or empty one has none."""
     return encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -73,6 +73,20 @@ def text_parts(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("kind"), text.alias("text"), *(F.lit(None).alias(name) for name in OTHERS))).cast(f"array<{PART}>")
 
 
+def joined_texts(parts: Column, kinds: Sequence[str]) -> Column:
+    """The parts with neighbouring texts as one, so that no control string hides in where they meet."""
+    is_text = lambda part: (part["kind"] == "text") | ~F.coalesce(part["kind"].isin(*kinds), F.lit(False))
+    text = lambda part: F.coalesce(part["text"], F.lit(""))
+
+    def add(before: Column, part: Column) -> Column:
+        last = F.element_at(before, -1)
+        joined = F.array(last.withField("text", F.concat(text(last), text(part))))
+        both = F.when(F.size(before) > 0, is_text(last) & is_text(part)).otherwise(False)
+        return F.when(both, F.concat(F.slice(before, 1, F.size(before) - 1), joined)).otherwise(F.concat(before, F.array(part)))
+
+    return F.when(F.size(parts) > 1, F.aggregate(parts, F.filter(parts, lambda part: F.lit(False)), add)).otherwise(parts)
+
+
 def format_turns(turns: DataFrame, visitor: PartVisitor | None = None) -> DataFrame:
     """One formatted piece for each turn; a conversation's text is its pieces by turn, one after another.
 
@@ -82,7 +96,8 @@ def format_turns(turns: DataFrame, visitor: PartVisitor | None = None) -> DataFr
     placeholder in order. Pieces keep a conversation of any length from having to fit in one row.
     """
     visitor = visitor or PartVisitor()
-    seen = F.transform(F.coalesce("parts", F.array().cast(turns.schema["parts"].dataType)), visitor.visit)
+    parts = F.coalesce("parts", F.array().cast(turns.schema["parts"].dataType))
+    seen = F.transform(joined_texts(parts, visitor.kinds), visitor.visit)
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", escape(F.col("role")).alias("role"), seen.alias("seen"))
     body = F.concat_ws("", F.transform("seen", lambda part: part["rendered"]))
     head = F.concat(F.lit(TURN), "role", F.lit(BODY))

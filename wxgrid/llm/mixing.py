@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxgrid.llm.columns import unused
 from wxgrid.llm.words import WORD
 from wxgrid.session import materialize
 
@@ -108,9 +109,14 @@ def words_taken(pieces: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """The documents of a mix, with the columns of ``docs``: once for each pass that takes at least half of
-    the document's words."""
+    the document's words, in the order of the schedule, so that every stretch of the output holds the sources
+    in proportion to their targets."""
     pieces = mix_sources(docs, weights)
-    passes = pieces.where("n_words > 0").groupBy("row", "doc_id", "source", "size", "pass").agg(F.sum("n_words").alias("n")).where("2 * n >= size")
-    times = passes.groupBy("row", "doc_id", "source").count().groupBy("doc_id", "source").agg(F.max("count").alias("times"))
-    same = docs["doc_id"].eqNullSafe(times["doc_id"]) & docs["source"].eqNullSafe(times["source"])
-    return docs.join(times, same).select(docs["*"], F.explode(F.sequence(F.lit(1), "times")).alias("_pass")).drop("_pass")
+    passes = pieces.where("n_words > 0").groupBy("row", "doc_id", "source", "size", "pass").agg(F.sum("n_words").alias("n"), F.min("slot").alias("slot")).where("2 * n >= size")
+    slots = passes.groupBy("row", "doc_id", "source").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    # Repeated rows can't be told apart, so all are taken as often as the one that is taken most.
+    slots = slots.groupBy("doc_id", "source").agg(F.max(F.struct(F.size("slots").alias("n"), "slots"))["slots"].alias("slots"))
+    same = docs["doc_id"].eqNullSafe(slots["doc_id"]) & docs["source"].eqNullSafe(slots["source"])
+    slot = unused(docs.columns, "_slot")
+    taken = docs.join(slots, same).select(docs["*"], F.explode("slots").alias(slot))
+    return taken.repartitionByRange(slot, "doc_id").sortWithinPartitions(slot, "doc_id").drop(slot)

@@ -20,6 +20,7 @@ CURVES = 16
 DIRECTIONS = 8
 BITS = 7
 RANGES = 64
+RANGE_ROWS = 64
 REACH = 2
 SAMPLE = 20_000
 SLICE = 4096
@@ -51,16 +52,16 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 class Curves:
     """Directions, shifts, scale and key ranges, fitted on a bounded sample of the vectors."""
 
-    def __init__(self, sample: np.ndarray, seed: int = 0):
+    def __init__(self, sample: np.ndarray, curves: int = CURVES, ranges: int = RANGES, seed: int = 0):
         random = np.random.default_rng(seed)
         width = sample.shape[1]
-        self.directions = random.normal(size=(CURVES, width, min(DIRECTIONS, width)))
+        self.directions = random.normal(size=(curves, width, min(DIRECTIONS, width)))
         self.directions = np.linalg.qr(self.directions)[0]
-        self.shifts = random.uniform(0, 1, (CURVES, 1, self.directions.shape[2]))
+        self.shifts = random.uniform(0, 1, (curves, 1, self.directions.shape[2]))
         self.middle = sample.mean(axis=0)
         self.scale = max(np.sqrt(((sample - self.middle) ** 2).sum(axis=1).mean() / width), 1e-300)
         keys = self.keys(sample)
-        self.bounds = np.quantile(keys, np.arange(1, RANGES) / RANGES, axis=1, method="nearest").T
+        self.bounds = np.quantile(keys, np.arange(1, ranges) / ranges, axis=1, method="nearest").T
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """Keys of the vectors on every curve, one row a curve."""
@@ -100,8 +101,9 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
 
     Every row is indexed; only directions, scale and range bounds come from a sample of SAMPLE rows.
     The five of 64 ranges searched on each of 16 curves find over nine tenths of the true neighbours even
-    where vectors have no structure at all; clustered vectors need fewer curves. Large ranges are cut into
-    slices that are searched apart, so no task holds a whole range.
+    where vectors have no structure at all; clustered vectors need fewer curves. Smaller tables have fewer ranges, of
+    RANGE_ROWS vectors at least, and are searched whole when a query would look through all of them anyway. Large
+    ranges are cut into slices that are searched apart, so no task holds a whole range.
     """
     usable = lambda table: (
         table.where("vec_id is not null").where(is_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0))
@@ -111,14 +113,17 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()
     if not len(sample):
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    curves = Curves(matrix(sample.column("vector"), np.float64))
-    slices, parts = (1 + table.count() // (size * RANGES) for table, size in ((vectors, SLICE), (queries, SLICE)))
+    n_vectors = vectors.count()
+    ranges = min(RANGES, n_vectors // RANGE_ROWS)
+    n_curves, ranges = (CURVES, ranges) if ranges > 2 * REACH + 1 else (1, 1)
+    curves = Curves(matrix(sample.column("vector"), np.float64), n_curves, ranges)
+    slices, parts = (1 + n // (SLICE * ranges) for n in (n_vectors, queries.count()))
 
     def place(batches):
         for batch in batches:
             for at in range(0, len(batch), SLICE):
                 rows = batch.slice(at, SLICE)
-                places = pa.FixedSizeListArray.from_arrays(pa.array(curves.ranges(matrix(rows.column("vector"), np.float64)).T.ravel()), CURVES)
+                places = pa.FixedSizeListArray.from_arrays(pa.array(curves.ranges(matrix(rows.column("vector"), np.float64)).T.ravel()), n_curves)
                 yield pa.RecordBatch.from_arrays([*rows.columns, places.cast(pa.list_(pa.int64()))], [*rows.schema.names, "places"])
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
@@ -133,7 +138,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     placed = lambda table: table.mapInArrow(place, "vec_id long, vector array<double>, places array<long>").select("vec_id", "vector", F.posexplode("places").alias("curve", "place"))
     own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    beside = F.explode(F.sequence(F.greatest(F.col("place") - REACH, F.lit(0)), F.least(F.col("place") + REACH, F.lit(RANGES - 1))))
+    beside = F.explode(F.sequence(F.greatest(F.col("place") - REACH, F.lit(0)), F.least(F.col("place") + REACH, F.lit(ranges - 1))))
     keys = ["curve", "place", "slice", "part"]
     held = placed(vectors).withColumn("slice", own(slices)).withColumn("part", every(parts))
     asked = placed(queries).withColumn("place", beside).withColumn("part", own(parts)).withColumn("slice", every(slices))

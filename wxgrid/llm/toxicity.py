@@ -179,13 +179,13 @@ def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -
     return model
 
 
-def score_toxicity(docs: DataFrame, model: Examples) -> DataFrame:
-    """``docs`` with columns score (0 to 1) and evidence (the nearest examples, nearest first).
+def score_toxicity(docs: DataFrame, model: Examples, names: tuple[str, str] = ("score", "evidence")) -> DataFrame:
+    """``docs`` with a score (0 to 1) and the evidence (the nearest examples, nearest first), under these ``names``.
 
     Reads doc_id and text, and replaces columns of the new names. Null and empty texts have no evidence and
-    get the score of a text without any. An example is scored without its own vote.
+    get the score of a text without any. Only the text counts, so equal texts have equal scores.
     """
-    docs = docs.drop("score", "evidence")
+    docs = docs.drop(*names)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
@@ -193,13 +193,13 @@ def score_toxicity(docs: DataFrame, model: Examples) -> DataFrame:
             for at, to, words in word_slices(batch.column("text")):
                 rows = batch.slice(at, to - at)
                 scores, evidence = [], []
-                for own, vector in zip(rows.column("doc_id").to_pylist(), model.vectors(words, to - at), strict=True):
-                    places, cosines = model.neighbours(*vector, own)
+                for vector in model.vectors(words, to - at):
+                    places, cosines = model.neighbours(*vector, None)
                     scores.append(model.score(model.vote(places, cosines)))
                     evidence.append([{"doc_id": int(model.ids[p]), "cosine": float(c), "toxic": int(model.toxic[p])} for p, c in zip(places, cosines, strict=True)])
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(scores, pa.float64()), pa.array(evidence, kind)], [*rows.schema.names, "score", "evidence"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(scores, pa.float64()), pa.array(evidence, kind)], [*rows.schema.names, *names])
 
-    schema = docs.withColumn("score", F.lit(None).cast("double")).withColumn("evidence", F.lit(None).cast(EVIDENCE)).schema
+    schema = docs.select("*", F.lit(None).cast("double").alias(names[0]), F.lit(None).cast(EVIDENCE).alias(names[1])).schema
     return docs.mapInArrow(score, schema)
 
 
