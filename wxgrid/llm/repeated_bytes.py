@@ -57,7 +57,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
 
     Returns the first position of each, how many strings it has, and the fingerprints of its gram and of all it spans.
     """
-    gram = max(1, length // 4)
+    gram = max(1, length // 2)
     reach = length - gram + 1
     starts = np.arange(max(0, len(data) - length + 1))
     starts = starts[starts + length <= np.repeat(offsets[1:], np.diff(offsets))[: len(starts)]]
