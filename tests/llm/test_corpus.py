@@ -161,16 +161,42 @@ def test_language_scores(spark, docs):
     assert suffix_tree.score_texts(docs.limit(0).withColumn("learn", learn)).count() == 0
 
 
-def test_next_bytes_sum_to_one(docs):
-    data, offsets = passages.texts(docs.where("doc_id < 20").toArrow().column("text"))
-    codes, counts = np.unique(suffix_tree.windows(passages.words(data, offsets), len(offsets) - 1)[0], return_counts=True)
-    levels = []
-    for depth in range(suffix_tree.DEPTH + 1):
-        keys, which = np.unique(codes & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
-        levels.append((keys, np.bincount(which, counts)))
-    tree = suffix_tree.grow(levels)
-    for context in codes[:: len(codes) // 20] >> np.uint64(8) << np.uint64(8):
-        assert (10 ** tree.walk(context + np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1)
+def test_language_scores_equal_a_tree_walked_byte_by_byte(docs):
+    """Whatever is held in memory and whatever is looked up by a join."""
+    rows = docs.select("doc_id", "text").where("doc_id < 35").dropDuplicates().collect()
+    streams = {row.doc_id: b"".join(w.encode() + b" " for w in split(row.text)) + b"\n" for row in rows}
+    follow = defaultdict(Counter)
+    for doc_id, stream in streams.items():
+        for at in range(len(stream)) if doc_id % 2 == 0 else ():
+            for depth in range(suffix_tree.DEPTH + 1):
+                follow[(b"\0" * suffix_tree.DEPTH + stream)[at + suffix_tree.DEPTH - depth : at + suffix_tree.DEPTH]][stream[at]] += 1
+
+    def chance(context, byte):
+        shorter = chance(context[1:], byte) if context else 1 / 256
+        return own(context, byte, shorter) if context in states else shorter
+
+    def own(context, byte, shorter):
+        pull = suffix_tree.PULL * len(follow[context])
+        return (follow[context][byte] + pull * shorter) / (follow[context].total() + pull)
+
+    states = {b""}
+    for context in sorted(follow, key=len):
+        if context and follow[context].total() >= suffix_tree.LEAST_COUNT:
+            shorter = {byte: chance(context[1:], byte) for byte in follow[context]}
+            if sum(n * np.log(own(context, byte, shorter[byte]) / shorter[byte]) for byte, n in follow[context].items()) >= suffix_tree.LEAST_EVIDENCE:
+                states.add(context)
+    some = max(follow, key=len)
+    assert sum(chance(some, byte) for byte in range(256)) == pytest.approx(1)
+    want = {}
+    for doc_id, stream in streams.items():
+        padded = b"\0" * suffix_tree.DEPTH + stream
+        want[doc_id] = sum(np.log10(chance(padded[at : at + suffix_tree.DEPTH], stream[at])) for at in range(len(stream)))
+    table = docs.sparkSession.createDataFrame(rows).withColumn("learn", F.col("doc_id") % 2 == 0)
+    for share in (suffix_tree.FREQUENT_WINDOW, 1e-3, 2.0):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(suffix_tree, "FREQUENT_WINDOW", share)
+            got = {row.doc_id: row.score for row in suffix_tree.score_texts(table).collect()}
+        assert got == pytest.approx(want, rel=1e-5)
 
 
 def test_toxicity_on_held_out_rows(spark):

@@ -1,34 +1,37 @@
 """Language-model scores from a probabilistic suffix tree over the bytes of a corpus.
 
 A text is read as its lower-cased words, each followed by a space, and an end mark. The tree's states are
-contexts of up to DEPTH bytes. A context is a candidate if it makes up LEAST_SHARE of all contexts, which
-bounds the tree whatever the size of the corpus, and stays if its next bytes diverge from those after its
-own suffix: their counts times the divergence have to reach LEAST_EVIDENCE. Distributions are smoothed towards
-that suffix's, more so the more different bytes follow. Each byte is scored in the state
-of the longest suffix of what precedes it.
+contexts of up to DEPTH bytes. A context met LEAST_COUNT times stays if its next bytes diverge from those after
+its own suffix: their counts times the divergence have to reach LEAST_EVIDENCE. Both bounds are absolute, so a
+larger corpus gives a larger tree. Distributions are smoothed towards that suffix's, more so the more different
+bytes follow. Each byte is scored in the state of the longest suffix of what precedes it.
+
+The tree is a table with one row for each distinct window (a context and its next byte) of the texts, so it
+never has to fit in one machine's memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxgrid.llm.words import Words, word_slices
 from wxgrid.session import materialize
 
-DEPTH = 5
-LEAST_SHARE = 1e-6
+DEPTH = 6
+LEAST_COUNT = 4
 LEAST_EVIDENCE = 3.0
 PULL = 2.0
 FREQUENT = 5e-6
+FREQUENT_WINDOW = 1e-7
 HELD_KEYS = 1 << 21
 SPACE, END = 32, 10
 END_WORD = np.uint64(0x656E64)
+WORD, LEARNT, OTHER = 0, 1, 2
 _U = np.uint64
 _SLOTS = 21
 
@@ -57,72 +60,89 @@ def windows(words: Words, texts: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of windows, added up over many texts before they leave the task."""
-    held: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {True: [], False: []}
+    """Counts of learnt words, of learnt windows and of other windows, added up over many texts before they leave the task."""
+    held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {WORD: [], LEARNT: [], OTHER: []}
 
-    def merged(word: bool) -> tuple[np.ndarray, np.ndarray]:
-        keys, which = np.unique(np.concatenate([k for k, _ in held[word]]), return_inverse=True)
-        return keys, np.bincount(which, np.concatenate([n for _, n in held[word]])).astype(np.int64)
+    def merged(kind: int) -> tuple[np.ndarray, np.ndarray]:
+        keys, which = np.unique(np.concatenate([k for k, _ in held[kind]]), return_inverse=True)
+        return keys, np.bincount(which, np.concatenate([n for _, n in held[kind]])).astype(np.int64)
 
-    def rows(word: bool) -> pa.RecordBatch:
-        keys, counts = merged(word)
-        held[word] = []
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), word)), pa.array(keys.view(np.int64)), pa.array(counts)], ["word", "key", "n"])
+    def rows(kind: int) -> pa.RecordBatch:
+        keys, counts = merged(kind)
+        held[kind] = []
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)], ["kind", "key", "n"])
 
     for batch in batches:
+        learn = batch.column("learn").fill_null(False).to_numpy(zero_copy_only=False)
         for at, to, words in word_slices(batch.column("text")):
-            ends = np.full(to - at, END_WORD)
-            for word, keys in ((True, np.concatenate([words.hash, ends])), (False, windows(words, to - at)[0])):
-                held[word].append(np.unique(keys, return_counts=True))
-                if sum(len(k) for k, _ in held[word]) > HELD_KEYS:
-                    held[word] = [merged(word)]
-                    if len(held[word][0][0]) > HELD_KEYS // 2:
-                        yield rows(word)
-    for word in (True, False):
-        if held[word]:
-            yield rows(word)
-
-
-@dataclass
-class SuffixTree:
-    """States by context length. A state's key is its context; a transition's is context and next byte."""
-
-    states: list[np.ndarray]
-    escapes: list[np.ndarray]
-    moves: list[np.ndarray]
-    logs: list[np.ndarray]
-
-    met: np.ndarray | None = None
-    found: np.ndarray | None = None
-
-    def log10(self, codes: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each window's byte after the bytes before it, remembering frequent windows."""
-        if self.met is None:
-            self.met, self.found = np.zeros(1 << _SLOTS, _U), np.zeros(1 << _SLOTS, np.float32)
-        slot = ((codes * _U(0x9E3779B97F4A7C15)) >> _U(64 - _SLOTS)).astype(np.int64)
+            learnt = learn[at:to]
+            codes, text = windows(words, to - at)
+            inside = learnt[text]
+            tokens = np.concatenate([words.hash[learnt[words.text]], np.full(learnt.sum(), END_WORD)])
+            for kind, keys in ((WORD, tokens), (LEARNT, codes[inside]), (OTHER, codes[~inside])):
+                if not len(keys):
+                    continue
+                held[kind].append(np.unique(keys, return_counts=True))
+                if sum(len(k) for k, _ in held[kind]) > HELD_KEYS:
+                    held[kind] = [merged(kind)]
+                    if len(held[kind][0][0]) > HELD_KEYS // 2:
+                        yield rows(kind)
+    for kind in held:
+        if held[kind]:
+            yield rows(kind)
+
+
+def next_byte_chances(found: DataFrame) -> DataFrame:
+    """The tree, as the log10 chance of each window's byte after the bytes before it.
+
+    ``found`` has each distinct window (key) and how often the learnt texts have it (n, 0 for a window of other
+    texts only). From the shortest context to the longest, a window takes the chance that its suffix has, or the
+    context's own where the context is a state. A context has at most 256 next bytes, so no group is large.
+    """
+    depths = F.posexplode(F.array(*(F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1) for k in range(DEPTH + 1)))).alias("depth", "code")
+    codes = materialize(found.select(depths, "n").groupBy("depth", "code").agg(F.sum("n").alias("n")), "contexts")
+    chances = None
+    for depth in range(DEPTH + 1):
+        level = codes.where(F.col("depth") == depth).select("code", "n")
+        if chances is None:
+            level = level.withColumn("shorter", F.lit(1 / 256))
+        else:
+            shorter = chances.select(F.col("code").alias("suffix"), F.col("chance").alias("shorter"))
+            level = level.withColumn("suffix", F.col("code").bitwiseAND((1 << 8 * depth) - 1)).join(shorter, "suffix").drop("suffix")
+        context = Window.partitionBy(F.shiftright("code", 8))
+        pull = PULL * F.count(F.when(F.col("n") > 0, 1)).over(context)
+        level = level.withColumn("all", F.sum("n").over(context)).withColumn("pull", pull)
+        own = (F.col("n") + F.col("pull") * F.col("shorter")) / (F.col("all") + F.col("pull"))
+        level = level.withColumn("own", F.when(F.col("all") > 0, own).otherwise(F.col("shorter")))
+        evidence = F.sum(F.col("n") * F.log(F.col("own") / F.col("shorter"))).over(context)
+        state = (F.col("all") >= LEAST_COUNT) & (evidence >= LEAST_EVIDENCE) if depth else F.lit(True)
+        chances = level.withColumn("state", state).select("code", F.when(F.col("state"), F.col("own")).otherwise(F.col("shorter")).alias("chance"))
+    return chances.select(F.col("code").alias("key"), F.log10("chance").alias("log"))
+
+
+class FrequentWindows:
+    """Chances of the windows that texts have most, in memory. ``keys`` are sorted."""
+
+    def __init__(self, keys: np.ndarray, logs: np.ndarray, counts: np.ndarray):
+        self.keys, self.logs = keys, logs
+        self.met, self.found = np.zeros(1 << _SLOTS, _U), np.zeros(1 << _SLOTS, np.float32)
+        order = np.argsort(counts)  # of windows with the same slot, the last and most frequent one stays
+        slot = self._slot(keys[order])
+        self.met[slot], self.found[slot] = keys[order], logs[order]
+
+    @staticmethod
+    def _slot(codes: np.ndarray) -> np.ndarray:
+        return ((codes * _U(0x9E3779B97F4A7C15)) >> _U(64 - _SLOTS)).astype(np.int64)
+
+    def log10(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logarithm for each window, 0 for rare ones, and the places of these."""
+        slot = self._slot(codes)
         out = self.found[slot]
-        new = np.flatnonzero(self.met[slot] != codes)
-        if len(new):
-            distinct, which = np.unique(codes[new], return_inverse=True)
-            values = self.walk(distinct)
-            out[new] = values[which]
-            self.met[slot[new]], self.found[slot[new]] = codes[new], out[new]
-        return out
-
-    def walk(self, codes: np.ndarray) -> np.ndarray:
-        """The same, from the longest state down to the first that knows the byte."""
-        total, open_, inside = np.zeros(len(codes)), np.arange(len(codes)), np.zeros(len(codes), bool)
-        for depth in range(len(self.states) - 1, -1, -1):
-            code = codes[open_] & _U((1 << 8 * (depth + 1)) - 1)
-            at, there = _find(self.states[depth], code >> _U(8))
-            move, known = _find(self.moves[depth], code)
-            known &= there
-            total[open_[known]] += self.logs[depth][move[known]]
-            missed = there & ~known
-            total[open_[missed]] += self.escapes[depth][at[missed]]
-            open_ = open_[~known]
-        total[open_] += -np.log10(256)
-        return total
+        missed = np.flatnonzero(self.met[slot] != codes)
+        at, there = _find(self.keys, codes[missed])
+        out[missed] = 0
+        out[missed[there]] = self.logs[at[there]]
+        return out, missed[~there]
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,34 +152,11 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
-def grow(levels: list[tuple[np.ndarray, np.ndarray]]) -> SuffixTree:
-    """The tree from the counts of contexts with their next bytes, a table of codes and counts for each length."""
-    tree = SuffixTree([], [], [], [])
-    for depth, (codes, counts) in enumerate(levels):
-        order = np.argsort(codes)
-        codes, counts = codes[order], counts[order].astype(float)
-        contexts, which = np.unique(codes >> _U(8), return_inverse=True)
-        sums, pull = np.bincount(which, counts, len(contexts)), PULL * np.bincount(which, minlength=len(contexts))
-        # What the state's own suffix says of these bytes.
-        shorter = 10 ** tree.walk(codes & _U((1 << 8 * depth) - 1)) if depth else np.full(len(codes), 1 / 256)
-        chance = (counts + pull[which] * shorter) / (sums + pull)[which]
-        keep = (np.bincount(which, counts * np.log(chance / shorter), len(contexts)) >= LEAST_EVIDENCE) | (depth == 0)
-        tree.states.append(contexts[keep])
-        tree.escapes.append(np.log10(pull[keep] / (sums + pull)[keep]))
-        tree.moves.append(codes[keep[which]])
-        tree.logs.append(np.log10(chance[keep[which]]))
-    return tree
-
-
-def _levels(counts: DataFrame, total: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Counts of the candidate contexts' next bytes, for each length. At most 1 / LEAST_SHARE contexts a length."""
-    depth = F.posexplode(F.array(*(F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1) for k in range(DEPTH + 1)))).alias("depth", "code")
-    codes = materialize(counts.where("not word").select(depth, "n").groupBy("depth", "code").agg(F.sum("n").alias("n")), "contexts")
-    context = F.shiftright("code", 8).alias("context")
-    common = codes.groupBy("depth", context).agg(F.sum("n").alias("all")).where(F.col("all") >= LEAST_SHARE * total)
-    found = codes.withColumn("context", context).join(common, ["depth", "context"]).select("depth", "code", "n").toArrow()
-    at = found.column("depth").to_numpy()
-    return [tuple(found.column(c).to_numpy()[at == k].astype(kind) for c, kind in (("code", _U), ("n", np.int64))) for k in range(DEPTH + 1)]
+def _lists(keys: np.ndarray, text: np.ndarray, texts: int) -> pa.ListArray:
+    """The keys of each text as a list."""
+    order = np.argsort(text, kind="stable")
+    bounds = np.searchsorted(text[order], np.arange(texts + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys[order].view(np.int64)))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -171,44 +168,52 @@ def score_texts(docs: DataFrame) -> DataFrame:
     score. A null text counts as empty, a null learn as false. Without any texts to learn from every byte is
     equally likely.
 
-    Counts cover all texts. Words too rare to broadcast are looked up by a join, and being rare they
-    don't gather in one task.
+    Counts cover all texts. At most 1 / FREQUENT words and 1 / FREQUENT_WINDOW windows are held in memory. All
+    others are looked up by a join, and being rare they don't gather in one task.
     """
     docs = docs.select("doc_id", "text", "learn")
-    counts = docs.where("learn").select("text").mapInArrow(_count, "word boolean, key long, n long")
-    counts = materialize(counts.groupBy("word", "key").agg(F.sum("n").alias("n")), "counts")
-    sums = {row["word"]: (row["n"], row["v"]) for row in counts.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
-    (tokens, kinds), (total, _) = sums.get(True, (0, 0)), sums.get(False, (0, 0))
-    tree = grow(_levels(counts, total))
-    # At most 1 / FREQUENT words.
-    frequent = counts.where("word").where(F.col("n") >= FREQUENT * tokens).select("key", "n").orderBy("key").toArrow()
+    counts = docs.select("text", "learn").mapInArrow(_count, "kind int, key long, n long")
+    counts = materialize(counts.groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
+    sums = {row["kind"]: (row["n"], row["v"]) for row in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
+    tokens, kinds = sums.get(WORD, (0, 0))
+    every = sum(sums.get(kind, (0, 0))[0] for kind in (LEARNT, OTHER))
+    found = counts.where(F.col("kind") != WORD).groupBy("key")
+    found = found.agg(F.sum(F.when(F.col("kind") == LEARNT, F.col("n")).otherwise(0)).alias("n"), F.sum("n").alias("met"))
+    chances = materialize(next_byte_chances(found).join(found.select("key", "met"), "key"), "chances")
+    common = chances.where(F.col("met") >= FREQUENT_WINDOW * every).orderBy("key").toArrow()
+    common = [common.column(c).to_numpy().astype(kind) for c, kind in (("key", np.int64), ("log", np.float32), ("met", np.int64))]
+    words_met = counts.where(F.col("kind") == WORD).select("key", "n")
+    frequent = words_met.where(F.col("n") >= FREQUENT * tokens).toArrow()
     keys = frequent.column("key").to_numpy().astype(np.int64).view(_U)
     order = np.argsort(keys)
     keys, known = keys[order], frequent.column("n").to_numpy().astype(float)[order]
     whole = tokens + 0.1 * (kinds + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = FrequentWindows(common[0].view(_U), *common[1:])
         for batch in batches:
             for at, to, words in word_slices(batch.column("text")):
                 n = to - at
                 codes, owner = windows(words, n)
-                scores = np.bincount(owner, tree.log10(codes), n)
+                logs, seldom = tree.log10(codes)
+                scores = np.bincount(owner, logs, n)
                 tokens_, text = np.concatenate([words.hash, np.full(n, END_WORD)]), np.concatenate([words.text, np.arange(n)])
                 place, there = _find(keys, tokens_)
                 base = np.bincount(text[there], np.log10((known[place[there]] + 0.1) / whole), n) if there.any() else np.zeros(n)
                 rare = np.flatnonzero(~there)
-                rare = rare[np.argsort(text[rare], kind="stable")]
-                bounds = np.searchsorted(text[rare], np.arange(n + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(tokens_[rare].view(np.int64)))
+                lists = [_lists(tokens_[rare], text[rare], n), _lists(codes[seldom], owner[seldom], n)]
                 counted = [np.bincount(text, minlength=n), np.bincount(text[there], minlength=n), base, scores]
-                yield pa.RecordBatch.from_arrays([batch.column("row").slice(at, n), batch.column("doc_id").slice(at, n), *map(pa.array, counted), lists], ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+                yield pa.RecordBatch.from_arrays([batch.column("row").slice(at, n), batch.column("doc_id").slice(at, n), *map(pa.array, counted), *lists], ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "seldom"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    schema = f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>, seldom array<long>"
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     scored = materialize(numbered.mapInArrow(score, schema), "scored")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(counts.where("word").select("key", "n"), "key", "left")
+    rare = scored.select("row", F.explode("rare").alias("key")).join(words_met, "key", "left")
     log = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(float(whole)))
     rare = rare.groupBy("row").agg(F.sum(log).alias("more"), F.count("n").alias("met"))
+    seldom = scored.select("row", F.explode("seldom").alias("key")).join(chances.select("key", "log"), "key")
+    seldom = seldom.groupBy("row").agg(F.sum("log").alias("rest"))
     extra = lambda column, more: (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
-    return scored.join(rare, "row", "left").select("doc_id", "n_tokens", extra("n_known", "met"), F.lit(tokens).cast("long").alias("train_tokens"), extra("base_score", "more"), "score")
+    numbers = ["doc_id", "n_tokens", extra("n_known", "met"), F.lit(tokens).cast("long").alias("train_tokens"), extra("base_score", "more"), extra("score", "rest")]
+    return scored.drop("rare", "seldom").join(rare, "row", "left").join(seldom, "row", "left").select(*numbers)
