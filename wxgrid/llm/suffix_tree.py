@@ -12,11 +12,11 @@ never has to fit in one machine's memory.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxgrid.llm.words import Words, word_slices
@@ -27,8 +27,10 @@ LEAST_COUNT = 4
 LEAST_EVIDENCE = 3.0
 PULL = 2.0
 FREQUENT = 5e-6
-FREQUENT_WINDOW = 1e-7
-HELD_KEYS = 1 << 21
+FREQUENT_WINDOW = 5e-8
+STEPS = (range(2), range(2, 4), range(4, DEPTH + 1))
+GROUP_WINDOWS = 1 << 19
+HELD_KEYS = 1 << 22
 SPACE, END = 32, 10
 END_WORD = np.uint64(0x656E64)
 WORD, LEARNT, OTHER = 0, 1, 2
@@ -92,43 +94,64 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield rows(kind)
 
 
-def next_byte_chances(found: DataFrame) -> DataFrame:
-    """The tree, as the log10 chance of each window's byte after the bytes before it.
+def deeper(keys: np.ndarray, counts: np.ndarray, chance: np.ndarray, depths: range) -> np.ndarray:
+    """The chance of each window's byte once contexts of these lengths are known, from its ``chance`` in shorter ones.
 
-    ``found`` has each distinct window (key) and how often the learnt texts have it (n, 0 for a window of other
-    texts only). From the shortest context to the longest, a window takes the chance that its suffix has, or the
-    context's own where the context is a state. A context has at most 256 next bytes, so no group is large.
+    A window takes its context's own distribution where the context is a state, and else what its suffix says.
+    """
+    for depth in depths:
+        codes, first, which = np.unique(keys & _U((1 << 8 * (depth + 1)) - 1), return_index=True, return_inverse=True)
+        met, shorter = np.bincount(which, counts), chance[first]
+        contexts, own = np.unique(codes >> _U(8), return_inverse=True)
+        every, pull = np.bincount(own, met), PULL * np.bincount(own, met > 0)
+        mixed = np.where(every[own] > 0, (met + pull[own] * shorter) / np.maximum(every + pull, 1)[own], shorter)
+        evidence = np.bincount(own, met * np.log(mixed / shorter))
+        state = (every >= LEAST_COUNT) & (evidence >= LEAST_EVIDENCE) if depth else np.ones(len(contexts), bool)
+        chance = np.where(state[own], mixed, shorter)[which]
+    return chance
+
+
+def _chances_in(depths: range) -> Callable[[pa.Table], pa.Table]:
+    def step(group: pa.Table) -> pa.Table:
+        keys, counts, chance = (group.column(c).to_numpy() for c in ("key", "n", "chance"))
+        chance = deeper(keys.astype(np.int64).view(_U), counts, chance.astype(float), depths)
+        return pa.table({"key": group.column("key"), "met": group.column("met"), "chance": chance})
+
+    return step
+
+
+def next_byte_chances(found: DataFrame, windows_found: int) -> DataFrame:
+    """The tree, as the chance of each window's byte after the bytes before it.
+
+    ``found`` has each distinct window (key), how often the learnt texts have it (n, 0 for a window of other texts
+    only) and all texts (met). Contexts grow by two bytes a step. In each, windows that share the context reached
+    before are in one group, which 256 ** 3 windows bound, or 256 ** 4 in the last step.
     """
-    depths = F.posexplode(F.array(*(F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1) for k in range(DEPTH + 1)))).alias("depth", "code")
-    codes = materialize(found.select(depths, "n").groupBy("depth", "code").agg(F.sum("n").alias("n")), "contexts")
     chances = None
-    for depth in range(DEPTH + 1):
-        level = codes.where(F.col("depth") == depth).select("code", "n")
+    for depths in STEPS:
+        last = depths[-1] == DEPTH
+        code = F.col("key") if last else F.col("key").bitwiseAND((1 << 8 * (depths[-1] + 1)) - 1)
+        level = found if last else found.groupBy(code.alias("key")).agg(F.sum("n").alias("n"), F.sum("met").alias("met"))
+        suffix = F.col("key").bitwiseAND((1 << 8 * depths[0]) - 1)
         if chances is None:
-            level = level.withColumn("shorter", F.lit(1 / 256))
+            level = level.withColumn("chance", F.lit(1 / 256))
         else:
-            shorter = chances.select(F.col("code").alias("suffix"), F.col("chance").alias("shorter"))
-            level = level.withColumn("suffix", F.col("code").bitwiseAND((1 << 8 * depth) - 1)).join(shorter, "suffix").drop("suffix")
-        context = Window.partitionBy(F.shiftright("code", 8))
-        pull = PULL * F.count(F.when(F.col("n") > 0, 1)).over(context)
-        level = level.withColumn("all", F.sum("n").over(context)).withColumn("pull", pull)
-        own = (F.col("n") + F.col("pull") * F.col("shorter")) / (F.col("all") + F.col("pull"))
-        level = level.withColumn("own", F.when(F.col("all") > 0, own).otherwise(F.col("shorter")))
-        evidence = F.sum(F.col("n") * F.log(F.col("own") / F.col("shorter"))).over(context)
-        state = (F.col("all") >= LEAST_COUNT) & (evidence >= LEAST_EVIDENCE) if depth else F.lit(True)
-        chances = level.withColumn("state", state).select("code", F.when(F.col("state"), F.col("own")).otherwise(F.col("shorter")).alias("chance"))
-    return chances.select(F.col("code").alias("key"), F.log10("chance").alias("log"))
+            level = level.withColumn("suffix", suffix).join(chances.select(F.col("key").alias("suffix"), "chance"), "suffix")
+        family = F.shiftright("key", 8).bitwiseAND((1 << 8 * depths[0]) - 1)
+        groups = 1 + windows_found // GROUP_WINDOWS
+        chances = level.groupBy(F.pmod(F.xxhash64(family), F.lit(groups))).applyInArrow(_chances_in(depths), "key long, met long, chance double")
+    return chances
 
 
 class FrequentWindows:
-    """Chances of the windows that texts have most, in memory. ``keys`` are sorted."""
+    """Chances of the windows that texts have most, in memory. ``keys`` begin with the least frequent one."""
 
-    def __init__(self, keys: np.ndarray, logs: np.ndarray, counts: np.ndarray):
-        self.keys, self.logs = keys, logs
+    def __init__(self, keys: np.ndarray, logs: np.ndarray):
         self.met, self.found = np.zeros(1 << _SLOTS, _U), np.zeros(1 << _SLOTS, np.float32)
-        order = np.argsort(counts)  # of windows with the same slot, the last and most frequent one stays
-        slot = self._slot(keys[order])
-        self.met[slot], self.found[slot] = keys[order], logs[order]
+        slot = self._slot(keys)  # of windows with the same slot, the last and most frequent one stays
+        self.met[slot], self.found[slot] = keys, logs
+        order = np.argsort(keys)
+        self.keys, self.logs = keys[order], logs[order]
 
     @staticmethod
     def _slot(codes: np.ndarray) -> np.ndarray:
@@ -179,9 +202,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     every = sum(sums.get(kind, (0, 0))[0] for kind in (LEARNT, OTHER))
     found = counts.where(F.col("kind") != WORD).groupBy("key")
     found = found.agg(F.sum(F.when(F.col("kind") == LEARNT, F.col("n")).otherwise(0)).alias("n"), F.sum("n").alias("met"))
-    chances = materialize(next_byte_chances(found).join(found.select("key", "met"), "key"), "chances")
-    common = chances.where(F.col("met") >= FREQUENT_WINDOW * every).orderBy("key").toArrow()
-    common = [common.column(c).to_numpy().astype(kind) for c, kind in (("key", np.int64), ("log", np.float32), ("met", np.int64))]
+    distinct = sum(sums.get(kind, (0, 0))[1] for kind in (LEARNT, OTHER))
+    chances = next_byte_chances(found, distinct).select("key", "met", F.log10("chance").cast("float").alias("log"))
+    chances = materialize(chances, "chances")
+    common = chances.where(F.col("met") >= FREQUENT_WINDOW * every).orderBy("met").select("key", "log").toArrow()
+    common = common.column("key").to_numpy().astype(np.int64).view(_U), common.column("log").to_numpy().astype(np.float32)
     words_met = counts.where(F.col("kind") == WORD).select("key", "n")
     frequent = words_met.where(F.col("n") >= FREQUENT * tokens).toArrow()
     keys = frequent.column("key").to_numpy().astype(np.int64).view(_U)
@@ -190,7 +215,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     whole = tokens + 0.1 * (kinds + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = FrequentWindows(common[0].view(_U), *common[1:])
+        tree = FrequentWindows(*common)
         for batch in batches:
             for at, to, words in word_slices(batch.column("text")):
                 n = to - at
@@ -213,7 +238,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     log = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(float(whole)))
     rare = rare.groupBy("row").agg(F.sum(log).alias("more"), F.count("n").alias("met"))
     seldom = scored.select("row", F.explode("seldom").alias("key")).join(chances.select("key", "log"), "key")
-    seldom = seldom.groupBy("row").agg(F.sum("log").alias("rest"))
+    seldom = seldom.groupBy("row").agg(F.sum(F.col("log").cast("double")).alias("rest"))
     extra = lambda column, more: (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
     numbers = ["doc_id", "n_tokens", extra("n_known", "met"), F.lit(tokens).cast("long").alias("train_tokens"), extra("base_score", "more"), extra("score", "rest")]
     return scored.drop("rare", "seldom").join(rare, "row", "left").join(seldom, "row", "left").select(*numbers)
