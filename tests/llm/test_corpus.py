@@ -90,6 +90,21 @@ def test_repeated_passages_are_found_and_taken_out(docs):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length", [50, 55, 60])
+def test_short_passages_with_a_changed_word_are_found(spark, length):
+    """The words are made up, 400 passages that stand in two documents each."""
+    choose, rows = random.Random(length), []
+    word = lambda: f"w{choose.randrange(10**6)}"
+    for k in range(400):
+        passage = [word() for _ in range(length)]
+        for doc_id in (k, 1000 + k):
+            rows.append((doc_id, " ".join([word() for _ in range(30)] + passage + [word() for _ in range(30)])))
+            passage[length // 2] = "changed"
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(row.doc_id, row.source_id) for row in found} <= {(1000 + k, k) for k in range(400)}
+    assert len({row.doc_id for row in found}) >= 0.95 * 400
+
+
 def test_pieces_equal_the_library_and_decode(docs):
     model = jobs.tokenizer_file("piece_bpe_32k.model")
     library = SentencePieceProcessor(model_proto=model)
