@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wxgrid.llm.words import Words, word_slices
 from wxgrid.session import materialize
 
-DEPTH = 6
+DEPTH = 5
 LEAST_COUNT = 4
 LEAST_EVIDENCE = 3.0
 PULL = 2.0
@@ -30,7 +30,7 @@ FREQUENT = 5e-6
 FREQUENT_WINDOW = 5e-8
 STEPS = (range(2), range(2, 4), range(4, DEPTH + 1))
 GROUP_WINDOWS = 1 << 19
-HELD_KEYS = 1 << 22
+HELD_KEYS = 1 << 21
 SPACE, END = 32, 10
 END_WORD = np.uint64(0x656E64)
 WORD, LEARNT, OTHER = 0, 1, 2
@@ -125,7 +125,7 @@ def next_byte_chances(found: DataFrame, windows_found: int) -> DataFrame:
 
     ``found`` has each distinct window (key), how often the learnt texts have it (n, 0 for a window of other texts
     only) and all texts (met). Contexts grow by two bytes a step. In each, windows that share the context reached
-    before are in one group, which 256 ** 3 windows bound, or 256 ** 4 in the last step.
+    before are in one group, which 256 ** 3 windows bound.
     """
     chances = None
     for depths in STEPS:
