@@ -1,6 +1,7 @@
 """Each corpus operator against a brute-force version or an exact round trip, on small made-up rows."""
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -140,6 +141,25 @@ def test_signs_after_letters_that_the_tokenizer_takes_apart():
             assert np.frombuffer(token_files.encode_text(encoder, text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_ids_of_any_mixture_of_letters_and_signs():
+    definition, choose = jobs.tokenizer_file("word_bpe_49k.json").decode(), random.Random(5)
+    tokenizer, encoder = Tokenizer.from_str(definition), token_files.word_encoder(definition)
+    parts = [*"aZ\u00e9\u00df\u00ff\u00de\u0130\u0131\u017f'&.,)]}\"#$%*<|>01\u0338\u0301=- \n\t\u00aa\u00b5\u00d7\u03a3\u03c2\u6771", "'ll", "the", "&&&"]
+    for _ in range(5000):
+        text = "".join(choose.choices(parts, k=choose.randint(0, 14)))
+        assert np.frombuffer(token_files.encode_text(encoder, text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_words_go_to_the_tokenizer_whole_where_it_does_more_than_fold_case():
+    definition = json.loads(jobs.tokenizer_file("word_bpe_49k.json"))
+    definition["normalizer"]["normalizers"].append({"type": "StripAccents"})
+    definition["normalizer"]["normalizers"].insert(0, {"type": "NFD"})
+    definition = json.dumps(definition)
+    tokenizer, encoder = Tokenizer.from_str(definition), token_files.word_encoder(definition)
+    for text in ["Caf\u00e9. na\u00efve&& A", "plain words, too"]:
+        assert np.frombuffer(token_files.encode_text(encoder, text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_mix_reaches_targets(docs):
     taken = mixing.words_taken(mixing.mix_sources(docs)).toPandas()
     assert len(taken) == docs.count()

@@ -10,9 +10,11 @@ other columns are the chunk index: which documents are in it, how long each is,
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,8 @@ from wxgrid.llm.memory import WordMemory
 
 CHUNK_IDS = 1 << 18
 BLOCK_IDS = 1 << 16
-SIGNS = ".,;:!?)"
+SIGNS = ".,;:!?)]}\"#$%&*"
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 CHUNKS = "shard int, first long, doc_ids array<long>, lengths array<long>, bits boolean, blocks array<array<binary>>"
 DOCUMENTS = "shard int, first long, doc_id long, n_tokens long, ids_crc32 long"
 
@@ -53,18 +56,40 @@ def from_planes(planes: list[bytes], bits: bool) -> np.ndarray:
     return ids
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer's model spells each small Latin letter; empty unless words of Latin letters reach it whole.
+
+    They do if the tokenizer only folds their case, takes the signs after them apart, and has no added tokens of letters.
+    """
+    if not tokenizer.normalizer or not tokenizer.pre_tokenizer or not all("<" in t.content for t in tokenizer.get_added_tokens_decoder().values()):
+        return {}
+    pieces = lambda text: [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+    large, small = ("".join(c for c in map(chr, range(256)) if LATIN(c) and c.islower() == low) for low in (False, True))
+    spelling = {ord(c): "".join(pieces(c)) for c in small}
+    return spelling if pieces(large + small + SIGNS) == [(large.lower() + small).translate(spelling), *pieces(SIGNS)] else {}
+
+
 @lru_cache(1)
 def word_encoder(definition: str) -> WordMemory:
     """Ids of whole texts, looked up a word at a time.
 
     For tokenizers that drop white space and never join characters across it, a text's ids are those of
-    its words in order, so a word needs the tokenizer only when it hasn't been met lately.
+    its words in order, so a word needs the tokenizer only when it hasn't been met lately. Words of Latin
+    letters go straight to its model where the steps before that change nothing, which takes a fifth of the time.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
     tokenizer = Tokenizer.from_str(definition)
-    plain = WordMemory(lambda words: [np.array(found.ids, "<u4").tobytes() for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
-    apart = tokenizer.encode("Ab.)", add_special_tokens=False).ids == [i for part in ("ab", ".)") for i in tokenizer.encode(part, add_special_tokens=False).ids]
-    if not apart:
+    model, spelling = tokenizer.model, _spelling(tokenizer)
+
+    def encode(words: list[str]) -> list[bytes]:
+        others = [word for word in words if not spelling or not LATIN(word)]
+        whole = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        ids = [[token.id for token in model.tokenize(word.translate(spelling))] if spelling and LATIN(word) else next(whole).ids for word in words]
+        data, ends = np.array([i for found in ids for i in found], "<u4").tobytes(), [0, *accumulate(4 * len(found) for found in ids)]
+        return [data[a:b] for a, b in pairwise(ends)]
+
+    plain = WordMemory(encode)
+    if not spelling:
         return plain
 
     def by_parts(words: list[str]) -> list[bytes]:
@@ -73,9 +98,9 @@ def word_encoder(definition: str) -> WordMemory:
         for word in words:
             bare = word.rstrip(SIGNS)
             # The tokenizer takes some other letters apart, into a last mark that joins the signs after it.
-            if not bare or not bare.isascii() or not bare[-1].isalnum() or "<" in word:
+            if not LATIN(bare) and (not bare.isascii() or not bare[-1:].isalnum() or "<" in word):
                 bare = word
-            parts.append((bare.lower() if bare.isascii() and "<" not in bare else bare, word[len(bare) :]))
+            parts.append((bare.lower() if LATIN(bare) or (bare.isascii() and "<" not in bare) else bare, word[len(bare) :]))
         plain.join([part for pair in parts for part in pair])
         return [plain.young[bare] + plain.young[signs] for bare, signs in parts]
 
