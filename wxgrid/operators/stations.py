@@ -7,10 +7,13 @@ number of stations in the world, not by the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxgrid.functions.parsing import slugify
+from wxgrid.sources.observations import trimmed_values
 
 # First words of the header line of the history listing.
 HEADER_PREFIX = "USAF   WBAN  STATION NAME"
@@ -266,24 +269,30 @@ def export_name_collisions(manifest: DataFrame) -> DataFrame:
     )
 
 
-def dominant_station(raw: DataFrame) -> DataFrame:
-    """Per delivery, the station id with the most distinct rows; ties go to the smallest id.
+def delivery_rows(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows of each delivery that have a valid time, with STATION and values trimmed.
 
-    Rows equal in trimmed STATION, time and trimmed values count once per delivery. Null ids are
-    ignored for the pick but count in ``total``. Counting is a two-level aggregate, so a
-    delivery's rows are never gathered in one place.
+    ``extra`` keys (such as a request id) keep the rows of different runs apart.
     """
-    from wxgrid.schema import VALUE_COLUMNS
+    rows = raw.where(F.col("ts").isNotNull())
+    return rows.select(*extra, "delivery", "delivery_station", F.trim("STATION").alias("STATION"), "ts", *trimmed_values()).distinct()
 
-    distinct_rows = (
-        raw.where(F.col("ts").isNotNull())
-        .select("delivery", F.trim("STATION").alias("STATION"), "ts", *[F.trim(c).alias(c) for c in VALUE_COLUMNS])
-        .distinct()
-    )
-    per_station = distinct_rows.groupBy("delivery", "STATION").agg(F.count(F.lit(1)).alias("n"))
+
+def most_frequent_station(rows: DataFrame, keys: Sequence[str] = ("delivery",)) -> DataFrame:
+    """Per delivery, the station id with the most ``rows``; ties go to the smallest id.
+
+    Null ids are ignored for the pick but count in ``total``. Counting is a two-level aggregate, so a
+    delivery's rows are never gathered in one place.
+    """
+    per_station = rows.groupBy(*keys, "STATION").agg(F.count(F.lit(1)).alias("n"))
     pick = F.struct((-F.col("n")).alias("neg"), F.col("STATION").alias("s"))
-    return per_station.groupBy("delivery").agg(
+    return per_station.groupBy(*keys).agg(
         F.min_by("STATION", F.when(F.col("STATION").isNotNull(), pick)).alias("station"),
         F.min(F.when(F.col("STATION").isNotNull(), pick))["neg"].alias("_neg"),
         F.sum("n").alias("total"),
-    ).select("delivery", "station", (-F.col("_neg")).alias("rows"), "total")
+    ).select(*keys, "station", (-F.col("_neg")).alias("rows"), "total")
+
+
+def dominant_station(raw: DataFrame) -> DataFrame:
+    """Per delivery, the station id with the most distinct rows; see delivery_rows and most_frequent_station."""
+    return most_frequent_station(delivery_rows(raw))

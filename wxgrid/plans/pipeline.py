@@ -30,7 +30,7 @@ from wxgrid.operators.hourly import (
     regular_grid,
     resample_hourly,
 )
-from wxgrid.operators.stations import dominant_station
+from wxgrid.operators.stations import delivery_rows, most_frequent_station
 from wxgrid.operators.sun import attach_sun_times, sun_times
 from wxgrid.schema import MEASURES, NOT_INTERPOLATED, short_name
 from wxgrid.session import materialize
@@ -66,14 +66,13 @@ def relabel_by_delivery(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Give every row of a delivery the delivery's most frequent station id, as the original run does.
 
     The id that the row had is kept as ``own_station``. ``extra`` keys (such as a request id) make
-    deliveries of different runs independent.
+    deliveries of different runs independent. ``raw`` is read once: its distinct rows are written, and
+    both the count of the ids and the rows returned come from that table.
     """
-    dkey = F.concat_ws("|", *[F.col(k).cast("string") for k in extra], F.col("delivery")) if extra else F.col("delivery")
-    r = raw.withColumn("_dkey", dkey).withColumn("own_station", F.trim("STATION"))
-    dom = dominant_station(r.withColumn("delivery", F.col("_dkey"))).select(
-        F.col("delivery").alias("_dkey"), F.col("station").alias("_dom")
-    )
-    return r.join(dom, "_dkey", "left").withColumn("STATION", F.coalesce("_dom", "STATION")).drop("_dom", "_dkey")
+    keys = [*extra, "delivery"]
+    rows = materialize(delivery_rows(raw, extra), "delivery-rows")
+    most = most_frequent_station(rows, keys).select(*keys, F.col("station").alias("_most"))
+    return rows.withColumn("own_station", F.col("STATION")).join(most, keys, "left").withColumn("STATION", F.coalesce("_most", "STATION")).drop("_most")
 
 
 class Run:
