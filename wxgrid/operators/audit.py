@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxgrid.functions.timeaxis import hour_index
@@ -70,11 +70,12 @@ def late_rows_by_file(raw: DataFrame) -> DataFrame:
     """For each accepted file, its rows and how many land in hours earlier files already covered.
 
     A row is late when a file of the same station with a smaller (modified, file_id) holds a row
-    in the same clock hour. One aggregate finds the earliest file of each (station, hour); rows
-    are compared with it after a join on that key.
+    in the same clock hour. Rows are counted per station, hour and file first, so only these counts
+    are compared with the earliest file of their hour.
     """
-    rows = _located_rows(raw).withColumn("_h", hour_index("ts")).withColumn("_rank", F.struct("modified", "file_id"))
-    first = rows.groupBy("_st", "_h").agg(F.min("_rank").alias("_first"))
-    flagged = rows.join(first, ["_st", "_h"]).withColumn("_late", F.col("_first") < F.col("_rank"))
-    counts = flagged.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"), F.count_if("_late").alias("late"))
-    return counts
+    hours = _located_rows(raw).groupBy("_st", hour_index("ts").alias("_h"), "modified", "file_id").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.struct("modified", "file_id")
+    late = F.min(rank).over(Window.partitionBy("_st", "_h")) < rank
+    return hours.withColumn("_late", late).groupBy("file_id").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("_late"), F.col("n")).otherwise(0)).alias("late")
+    )
