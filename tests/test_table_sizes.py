@@ -5,7 +5,13 @@ from contextlib import redirect_stdout
 from datetime import datetime
 from io import StringIO
 
+from pyspark.sql import functions as F
+
 from wxgrid.operators import hourly
+from wxgrid.schema import VALUE_COLUMNS
+from wxgrid.sources import observations as obs
+
+READING = dict.fromkeys(VALUE_COLUMNS, "29.92")
 
 
 def sizes(df, stage: str) -> list[tuple[float, float]]:
@@ -19,6 +25,12 @@ def sizes(df, stage: str) -> list[tuple[float, float]]:
     return [(float(size) * units[unit], float(rows)) for size, unit, rows in found]
 
 
+def raw_rows(spark, rows):
+    columns = ["STATION", "ts", *VALUE_COLUMNS, "delivery_station"]
+    schema = ", ".join(f"{c} {'timestamp_ntz' if c == 'ts' else 'string'}" for c in columns)
+    return spark.createDataFrame([tuple(row.get(c) for c in columns) for row in rows], schema)
+
+
 def test_missing_hours_are_not_broadcast_row_by_row(spark):
     times = spark.createDataFrame([("A", datetime(1960, 1, 1)), ("A", datetime(1990, 1, 1)), ("B", datetime(1990, 1, 1, 0, 15)), ("B", datetime(1990, 1, 1, 3))], "station string, ts timestamp_ntz")
     asked = [("A", datetime(1960, 1, 1)), ("A", datetime(1960, 1, 1, 1)), ("A", datetime(1969, 12, 31, 23)), ("A", datetime(1970, 1, 1)), ("A", datetime(1970, 1, 1, 1))]
@@ -28,3 +40,16 @@ def test_missing_hours_are_not_broadcast_row_by_row(spark):
     assert max(rows for _, rows in sizes(flagged, "BroadcastQueryStage")) < 100
     flags = {(r["station"], r["hour"]): r["no_source_data"] for r in flagged.collect()}
     assert [flags[row] for row in asked] == [False, True, True, True, True, False, False, False, False, True, False]
+
+
+def test_distinct_rows_keep_odd_texts_and_take_little_room(spark):
+    odd = ["%", "%25", "%1F", "\x1f", "", None, "a\x1fb", "%%"]
+    rows = [READING | {"STATION": "A", "ts": datetime(2020, 1, 1), "Sunset": text, "HourlyVisibility": text} for text in odd + odd]
+    found = obs.dedupe_rows(raw_rows(spark, rows)).collect()
+    assert sorted(map(repr, odd)) == sorted(repr(r["Sunset"]) for r in found)
+    assert all(r["HourlyVisibility"] == r["Sunset"] and r["HourlyWindSpeed"] == "29.92" and r["copies"] == 2 for r in found)
+    many = spark.range(2000).select(
+        F.lit("72509014739").alias("STATION"), F.timestamp_add("HOUR", "id", F.lit("2020-01-01").cast("timestamp_ntz")).alias("ts"), *[F.lit("29.92").alias(c) for c in VALUE_COLUMNS]
+    )
+    [(size, count)] = sizes(obs.dedupe_rows(many), "ShuffleQueryStage")
+    assert count == 2000 and size / count < 200
