@@ -7,7 +7,7 @@ from io import StringIO
 
 from pyspark.sql import functions as F
 
-from wxgrid.operators import hourly
+from wxgrid.operators import clean, hourly
 from wxgrid.schema import VALUE_COLUMNS
 from wxgrid.sources import observations as obs
 
@@ -53,3 +53,4 @@ def test_distinct_rows_keep_odd_texts_and_take_little_room(spark):
     )
     [(size, count)] = sizes(obs.dedupe_rows(many), "ShuffleQueryStage")
     assert count == 2000 and size / count < 200
+    assert max(size / count for size, count in sizes(clean.order_observations(many), "ShuffleQueryStage")) < 200

@@ -11,6 +11,7 @@ from wxgrid.functions.parsing import is_rejected, parse_number
 from wxgrid.functions.timeaxis import day_index, time_of_day
 from wxgrid.operators.ordered import positions_by_bucket
 from wxgrid.schema import MEASURES, VALUE_COLUMNS
+from wxgrid.sources.observations import packed_values, unpacked
 
 KEYS = ("station",)
 
@@ -55,9 +56,8 @@ def order_observations(deduped: DataFrame) -> DataFrame:
     nulls last. The positions are computed per (station, day) and offset by the counts of earlier
     days, so a busy station is spread over many tasks.
     """
-    df = deduped.select(F.trim("STATION").alias("STATION"), "ts", *VALUE_COLUMNS).withColumn(
-        "_day", day_index("ts")
-    )
+    packed = deduped.select(F.trim("STATION").alias("STATION"), "ts", day_index("ts").alias("_day"), packed_values())
+    df = unpacked(packed.repartition("STATION", "_day"), "STATION", "ts", "_day")
     order = [F.col("ts").asc()] + [F.col(c).asc_nulls_last() for c in VALUE_COLUMNS]
     ranked = positions_by_bucket(df, ["STATION"], "_day", order)
     return ranked.select("STATION", "ts", "position", "HourlyDryBulbTemperature")
