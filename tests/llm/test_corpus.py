@@ -81,6 +81,28 @@ def test_near_copies_of_a_missing_original_stay_together(spark):
     assert {row.doc_id: row.component_id for row in found.collect()} == dict(enumerate(root))
 
 
+def test_near_copies_below_the_threshold_hardly_meet(spark):
+    """Copies of a made-up text with 4 to 20 changed words: all links that the leader has no part in are found."""
+    choose, base = random.Random(3), made_up(150, 8)
+    texts = [list(base) for _ in range(300)]
+    for words in texts[1:]:
+        for at in choose.sample(range(150), choose.randint(4, 20)):
+            words[at] = choose.choice(base)
+    for k in range(1, 60, 3):
+        texts[k + 1] = list(texts[k])
+        texts[k + 1][choose.randrange(150)] = "changed"
+    sets = [{tuple(w[i : i + 3]) for i in range(148)} for w in (split(" ".join(words)) for words in texts)]
+    linked = lambda a, b: 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    far = {k for k in range(300) if not linked(0, k)}
+    want = {(a, b) for b in range(1, 300) for a in range(1, b) if (a in far or b in far) and linked(a, b)}
+    rows = [(0, k, k, " ".join(words), " ".join(base)) for k, words in enumerate(texts) if k]
+    groups = spark.createDataFrame(rows, "a long, node long, root long, text string, text_a string")
+    pairs = [(min(row), max(row)) for row in near_duplicates.close_pairs(groups, 3, 85).collect()]
+    assert len(far) > 100 and len(want) > 10
+    assert want <= set(pairs)
+    assert len(pairs) < len(want) + 300
+
+
 def test_repeated_passages_are_found_and_taken_out(docs):
     found = passages.repeated_passages(docs).where("doc_id >= 20").collect()
     assert [(row.doc_id, row.first_word, row.n_words, row.source_id) for row in found] == [(21, 60, 70, 20)]

@@ -24,7 +24,6 @@ from wxgrid.session import materialize
 SLOTS = 96
 BAND_ROWS = (4, 16)
 MISS = 1e-5
-LEADERS = 16
 _U = np.uint64
 _FRACTION = 25
 
@@ -92,18 +91,20 @@ def _sketch(width: int):
     return sketch
 
 
+def _sets(column: pa.Array, width: int) -> list[np.ndarray]:
+    """The distinct shingles of each text of a column, in ascending order."""
+    sets = []
+    for _, _, words in word_slices(column):
+        shingles, _, bounds = shingle_sets(words, width)
+        sets += np.split(shingles, bounds[1:-1])
+    return sets
+
+
 def _verify(width: int, percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = []
-            for name in ("text_a", "text_b"):
-                sets = []
-                for _, _, words in word_slices(batch.column(name)):
-                    shingles, _, bounds = shingle_sets(words, width)
-                    sets += np.split(shingles, bounds[1:-1])
-                sides.append(sets)
             keep = []
-            for one, other in zip(*sides, strict=True):
+            for one, other in zip(_sets(batch.column("text_a"), width), _sets(batch.column("text_b"), width), strict=True):
                 both = len(np.intersect1d(one, other, assume_unique=True))
                 keep.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -111,6 +112,60 @@ def _verify(width: int, percent: int):
     return verify
 
 
+DIFFERENCES = "a long, node long, root long, shingle long, rest int, differ int, size int, far boolean, early boolean"
+
+
+def _differences(width: int, percent: int):
+    """The first shingles that tell a text from its leader's: those that it adds, then those that it lacks.
+
+    Texts that are linked share at least half of what their differences exceed the allowed ones by, so two of them
+    have a common shingle among the first ones. ``rest`` counts the differences from a shingle on, its own included;
+    ``far`` texts aren't linked with the leader, and ``early`` shingles suffice to meet a far text.
+    """
+
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for leader, own in zip(_sets(batch.column("text_a"), width), _sets(batch.column("text"), width), strict=True):
+                added = np.setdiff1d(own, leader, assume_unique=True)
+                lacking = np.setdiff1d(leader, own, assume_unique=True)
+                differ, both = len(added) + len(lacking), len(own) - len(added)
+                far = 100 * both < percent * (len(leader) + len(added))
+                # The least number of differences shared with any linked text, and with one that is far.
+                least = max(1, differ - (100 - percent) * len(own) // percent)
+                half = ((100 + percent) * differ + (100 - percent) * (len(leader) - len(own))) // (2 * (100 + percent))
+                early = differ - max(least, half + 1) + 1
+                n = differ - least + 1 if far else early
+                found.append((np.concatenate([added, lacking])[: max(n, 0)], differ, len(own), far, early))
+            counts = np.array([len(f[0]) for f in found], np.int64)
+            if not counts.sum():
+                continue
+            at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            differ, size, far, early = (np.repeat([f[k] for f in found], counts) for k in range(1, 5))
+            keys = [batch.column(c).take(pa.array(np.repeat(np.arange(len(found)), counts))) for c in ("a", "node", "root")]
+            shingle = np.concatenate([f[0] for f in found]).view(np.int64)
+            numbers = [pa.array(x.astype(np.int32)) for x in (differ - at, differ, size)]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(shingle), *numbers, pa.array(far), pa.array(at < early)], [c.split()[0] for c in DIFFERENCES.split(", ")])
+
+    return differences
+
+
+def close_pairs(groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of texts in a leader's group that may be linked, judged by how both differ from the leader.
+
+    Reads a (the leader), node, root, text and text_a (the leader's text). No link between different roots is left
+    out, unless the leader is linked with both. Near copies of one original that aren't linked differ from it in
+    other places, so hardly any of them meet.
+    """
+    told = materialize(groups.mapInArrow(_differences(width, percent), DIFFERENCES), "differences")
+    one, other = told.where("far").alias("x"), told.where("early").alias("y")
+    met = (F.col("x.a") == F.col("y.a")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root"))
+    once = ~F.col("y.far") | (F.col("x.node") < F.col("y.node"))
+    # The differences from the first shared one on must suffice for a link.
+    enough = F.expr(f"{2 * (100 + percent)} * least(x.rest, y.rest) >= {100 + percent} * (x.differ + y.differ) - {100 - percent} * (x.size + y.size)")
+    return one.join(other, met & once & enough).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose sets of ``width``-word shingles have a Jaccard similarity of
     ``percent`` / 100 or more.
@@ -124,11 +179,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     In every band bucket, all members are first compared with one leader, the member that meets most others.
     Nodes whose buckets still hold several components are banded again with four times as many slots
-    a band, where close copies of a missing original meet. Buckets of the first bands that are split even
-    then get more leaders, until each is one component or all pairs across its components have been
-    compared. A group with a common original thus costs one comparison a document; only members that no
-    link joins are compared with each other. A pair at the very threshold goes unseen with a chance of
-    about 1e-5; found pairs are verified on their full sets.
+    a band, where close copies of a missing original meet. Members of first buckets that are split even then
+    are joined on the shingles in which they differ from their leader, in an order that lets linked texts share
+    one of the first. A group with a common original thus costs one comparison a document, linked or not. A pair
+    at the very threshold goes unseen with a chance of about 1e-5; found pairs are verified on their full sets.
     """
     schema = "doc_id long, text_hash long, n_shingles long, node long, signature array<int>"
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
@@ -189,28 +243,13 @@ def _links(read: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataF
         found = new if found is None else found.unionByName(new)
         if rest is None:
             # Leaders have been compared with all others of their bucket, so pairs are left among three or more.
-            rest = members.where("n > 2").join(leading, "bucket").where("node <> a").select("bucket", "node")
+            rest = members.where("n > 2").join(leading, "bucket").where("node <> a").select("bucket", "a", "node")
             placed = members.select("node", "bucket").join(components(found), "node", "left").withColumn("root", F.coalesce("root", "node"))
             split = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("bucket")
             open_nodes = placed.join(split, "bucket", "left_semi").select("node", "root").distinct().join(texts.select("node", "signature"), "node")
-    # One bit a slot: a quick look at pairs before their signatures are fetched.
-    bits = [F.aggregate(F.slice("signature", at + 1, slots // 2), F.lit(0).cast("long"), lambda x, v: F.shiftleft(x, 1).bitwiseOR(v.bitwiseAND(1).cast("long"))) for at in (0, slots // 2)]
-    bits = texts.select("node", bits[0].alias("low"), bits[1].alias("high"))
-    equal = (1 + similarity) / 2
-    apart = int(slots * (1 - equal + 5 * math.sqrt(equal * (1 - equal) / slots)))
-    differ = F.bit_count(F.col("low").bitwiseXOR(F.col("low_a"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_a")))
-    leaders = LEADERS
-    while True:
-        placed = rest.select("bucket", "node").join(components(found), "node", "left").withColumn("root", F.coalesce("root", "node"))
-        # Members of the largest component left needn't lead: all others do, sooner or later.
-        sizes = placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
-        split = sizes.agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
-        split = split.select("bucket", F.col("most.root").alias("largest"), (F.col("n") - F.col("most.n")).alias("others"))
-        drawn = F.pmod(F.xxhash64("node", "bucket", F.lit(leaders)), F.lit(1 << 30)) * F.col("others") < leaders * (1 << 30)
-        rest = materialize(placed.join(split, "bucket").join(bits, "node").withColumn("leads", (F.col("root") != F.col("largest")) & drawn), "split")
-        if rest.isEmpty():
-            return found
-        leading = rest.where("leads").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("low").alias("low_a"), F.col("high").alias("high_a"))
-        pairs = rest.withColumnRenamed("node", "b").join(leading, "bucket").where("root <> root_a").where(differ <= apart)
-        found = found.unionByName(verified(pairs))
-        rest, leaders = rest.where("not leads"), 4 * leaders
+    placed = rest.join(components(found), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("bucket")
+    groups = placed.join(split, "bucket", "left_semi").select("a", "node", "root").distinct()
+    text = texts.select("node", "text")
+    groups = groups.join(text, "node").join(text.toDF("a", "text_a"), "a")
+    return found.unionByName(verified(close_pairs(groups, width, percent)))
