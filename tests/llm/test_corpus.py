@@ -128,6 +128,19 @@ def test_short_passages_with_a_changed_word_are_found(spark, length):
     assert len({row.doc_id for row in found}) >= 0.95 * 400
 
 
+def test_passages_around_a_common_line_are_found(spark):
+    """The words are made up: 300 passages that stand in two documents each, all around a line that document 0 has too."""
+    choose = random.Random(40)
+    several = lambda n: [f"w{choose.randrange(10**6)}" for _ in range(n)]
+    line = several(40)
+    rows = [(0, " ".join(several(60) + line + several(60)))]
+    for k in range(1, 301):
+        passage = several(5) + line + several(5)
+        rows += [(doc_id, " ".join(several(30) + passage + several(30))) for doc_id in (k, 1000 + k)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.source_id, row.first_word, row.n_words) for row in found) == [(1000 + k, k, 30, 50) for k in range(1, 301)]
+
+
 def test_pieces_equal_the_library_and_decode(docs):
     model = jobs.tokenizer_file("piece_bpe_32k.model")
     library = SentencePieceProcessor(model_proto=model)

@@ -4,7 +4,8 @@ A hash function orders the five-word shingles of a text in a Cartesian tree: eac
 stretch that it spans, so all passages within the stretch and over the node have the same min-hash. Nodes
 that span at least one passage length (compact windows) are the minima of all runs of that length, about
 one in 25 words. Passages that agree under a hash function meet in such a node, and are joined on its words
-and the MORE words before or after them. Each meeting is then verified on the texts, shingle by shingle.
+and a few words before or after them. Each meeting is then verified on the texts, shingle by shingle. Documents
+that meet the first one with a common line, but share no passage with it, meet again in longer runs of words.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ WIDTH = 5
 LEAST_WORDS = 50
 SIMILARITY = 0.8
 FUNCTIONS = 3
-MORE = 5
+RUN = WIDTH + 5
+LONGER_RUN = 27
 DRIFT = 3
 _U = np.uint64
 
@@ -52,17 +54,26 @@ def compact_windows(found: Words, least_words: int) -> np.ndarray:
 
 
 def _meetings(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
-    """Each node's shingle with the words after it and with those before it, so that one changed word leaves one of both."""
-    long = WIDTH + MORE
+    """Each node's shingle with the words after it and with those before it, so that one changed word leaves one of both.
+
+    Texts that come with ``crowded`` runs give these instead, with more words after and before them.
+    """
     for batch in batches:
-        for at, _, found in word_slices(batch.column("text")):
-            nodes, total = compact_windows(found, least_words), np.zeros(len(found.hash) + 1, _U)
+        crowded = "crowded" in batch.schema.names
+        short, long = (RUN, LONGER_RUN) if crowded else (WIDTH, RUN)
+        for at, to, found in word_slices(batch.column("text")):
+            total = np.zeros(len(found.hash) + 1, _U)
+            if crowded:
+                runs = batch.column("crowded").slice(at, to - at)
+                nodes = runs.flatten().to_numpy(zero_copy_only=False) + np.repeat(found.bounds[:-1], runs.value_lengths().to_numpy(zero_copy_only=False))
+            else:
+                nodes = compact_windows(found, least_words)
             doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[at:]
             text = found.text[nodes]
             # Sums of hashes that depend on the next word tell orders of words apart.
             paired = mix(found.hash[:-1] * _U(3) + found.hash[1:]) if len(found.hash) else found.hash
             np.cumsum(paired, out=total[1 : len(paired) + 1])
-            for side, first in ((0, nodes), (1, nodes + WIDTH - long)):
+            for side, first in ((0, nodes), (1, nodes + short - long)):
                 inside = (first >= found.bounds[text]) & (first + long <= found.bounds[text + 1])
                 first, own = first[inside], text[inside]
                 key = mix(total[first + long - 1] - total[first] + found.hash[first])
@@ -97,14 +108,33 @@ def shared_spans(one: np.ndarray, other: np.ndarray, shifts: list[int], least_wo
     return spans
 
 
+FOUND = "doc_id long, source_id long, first long, last long, open boolean"
+
+
 def _verify(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+    """The spans that two documents share, and as ``open`` the crowded runs that they met in without sharing a span there."""
     for batch in batches:
         rows = []
         for at in range(len(batch)):
             one, other = (words(*texts(batch.column(c).slice(at, 1))).hash for c in ("text", "source_text"))
-            doc_id, source_id = batch.column("doc_id")[at].as_py(), batch.column("source_id")[at].as_py()
-            rows += [(doc_id, source_id, a, b) for a, b in shared_spans(one, other, batch.column("shifts")[at].as_py(), least_words)]
-        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(4)], ["doc_id", "source_id", "first", "last"])
+            doc_id, source_id, shifts, crowded = (batch.column(c)[at].as_py() for c in ("doc_id", "source_id", "shifts", "crowded"))
+            spans = shared_spans(one, other, shifts, least_words)
+            rows += [(doc_id, source_id, a, b, False) for a, b in spans]
+            rows += [(doc_id, source_id, run, run + RUN, True) for run in crowded if not any(a <= run and run + RUN <= b for a, b in spans)]
+        columns = zip(*rows, strict=True) if rows else [[]] * 5
+        types = [pa.int64()] * 4 + [pa.bool_()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [c.split()[0] for c in FOUND.split(", ")])
+
+
+def _first_meetings(docs: DataFrame, least_words: int) -> DataFrame:
+    """Each document with the first ones that have a run of its words: doc_id, source_id, how far their runs lie apart
+    (``shifts``) and those runs that other documents have too (``crowded``)."""
+    met = lambda: docs.mapInArrow(partial(_meetings, least_words=least_words), "key long, doc_id long, at int")
+    first = met().groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("s"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    # Written out, so that the join deals both sides anew and can split the rows of a very common passage.
+    first = first.where("last > s.doc_id").select("key", F.col("s.doc_id").alias("source_id"), F.col("s.at").alias("from"), (F.col("n") > 2).alias("many"))
+    pairs = met().join(materialize(first, "first"), "key").where("doc_id > source_id").groupBy("doc_id", "source_id")
+    return pairs.agg(F.collect_set(F.col("at") - F.col("from")).alias("shifts"), F.collect_set(F.when(F.col("many"), F.col("at"))).alias("crowded"))
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -117,19 +147,26 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     doc_id are the same document, which doesn't repeat itself; if their texts differ, one of them stands for it.
 
     Documents that meet in a run of words are each compared with the first one that has it, never with one
-    another, so a passage in a third of all documents costs one comparison a document.
+    another, so a passage in a third of all documents costs one comparison a document. If several have the run but
+    share no passage with the first, they are compared once more, with the first one that has a longer run around it:
+    a common line doesn't keep those apart that share more than the line.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    met = lambda: docs.mapInArrow(partial(_meetings, least_words=least_words), "key long, doc_id long, at int")
-    first = met().groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("s"), F.max("doc_id").alias("last"))
-    # Written out, so that the join deals both sides anew and can split the rows of a very common passage.
-    first = materialize(first.where("last > s.doc_id").select("key", F.col("s.doc_id").alias("source_id"), F.col("s.at").alias("from")), "first")
-    pairs = met().join(first, "key").where("doc_id > source_id").groupBy("doc_id", "source_id")
-    pairs = materialize(pairs.agg(F.collect_set(F.col("at") - F.col("from")).alias("shifts")), "meetings")
+    pairs = materialize(_first_meetings(docs, least_words), "meetings")
     ids = pairs.select("doc_id").union(pairs.select("source_id")).distinct()
     held = materialize(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumn("text_hash", F.xxhash64("text")), "texts")
     sources = held.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source_text"))
-    spans = pairs.join(held.drop("text_hash"), "doc_id").join(sources, "source_id").mapInArrow(partial(_verify, least_words=least_words), "doc_id long, source_id long, first long, last long")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return pairs.join(held.drop("text_hash"), "doc_id").join(sources, "source_id").mapInArrow(partial(_verify, least_words=least_words), FOUND)
+
+    found = materialize(verified(pairs), "spans")
+    spans = found.where("not open").drop("open")
+    inside = (F.col("o.doc_id") == F.col("s.doc_id")) & (F.col("o.first") >= F.col("s.first")) & (F.col("o.last") <= F.col("s.last"))
+    crowded = found.where("open").alias("o").join(spans.alias("s"), inside, "left_anti").groupBy("doc_id").agg(F.collect_set("first").alias("crowded"))
+    again = _first_meetings(held.join(crowded, "doc_id").select("doc_id", "text", "crowded"), least_words)
+    again = again.join(pairs.select("doc_id", "source_id"), ["doc_id", "source_id"], "left_anti")
+    spans = spans.unionByName(verified(again).where("not open").drop("open"))
     order = Window.partitionBy("doc_id").orderBy("first", "last", "source_id")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("new", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int")).withColumn("passage", F.sum("new").over(order))
