@@ -58,6 +58,14 @@ def test_repeated_vectors_keep_first(spark):
     assert sorted(r.h - H0 for r in kept.collect()) == [0, 1, 3]
 
 
+def test_vectors_with_nulls_in_other_places_are_no_repeats(spark):
+    measures = ["HourlyDryBulbTemperature", "HourlyWindSpeed"]
+    pairs = [(None, 5.0), (5.0, None), (None, 5.0), (0.0, 5.0), (-0.0, 5.0)]
+    hours = spark.createDataFrame([("S1", H0 + 5000 * i, *pair) for i, pair in enumerate(pairs)], "station string, h long, " + ", ".join(f"{m} double" for m in measures))
+    kept = hourly.drop_repeated_vectors(hours.withColumn("hour", F.timestamp_add("HOUR", "h", F.lit("1970-01-01").cast("timestamp_ntz"))), measures=measures)
+    assert sorted((r.h - H0) // 5000 for r in kept.collect()) == [0, 1, 3]
+
+
 def upsampled(spark, values, step, keep_gaps=False):
     out = frequency.upsample(series(spark, values), step, measures=["HourlyDryBulbTemperature"], keep_gaps=keep_gaps)
     return [r[0] for r in out.orderBy("ts").select("HourlyDryBulbTemperature").collect()]

@@ -8,6 +8,7 @@ from io import StringIO
 from pyspark.sql import functions as F
 
 from wxgrid.operators import clean, hourly
+from wxgrid.plans.pipeline import Options, Run
 from wxgrid.schema import VALUE_COLUMNS
 from wxgrid.sources import observations as obs
 
@@ -54,3 +55,15 @@ def test_distinct_rows_keep_odd_texts_and_take_little_room(spark):
     [(size, count)] = sizes(obs.dedupe_rows(many), "ShuffleQueryStage")
     assert count == 2000 and size / count < 200
     assert max(size / count for size, count in sizes(clean.order_observations(many), "ShuffleQueryStage")) < 200
+
+
+def test_hours_are_averaged_and_gridded_where_their_rows_were_written(spark):
+    times = [datetime(2020, 1, 1), datetime(2020, 1, 1, 0, 30), datetime(2020, 1, 1, 3), datetime(2020, 9, 1)]
+    rows = [READING | {"STATION": "A", "ts": ts, "HourlyVisibility": str(at)} for at, ts in enumerate(times)]
+    run = Run(raw_rows(spark, rows), Options.preset("intended"))
+    found = {r["hour"]: r["HourlyVisibility"] for r in run.hourly.collect()}
+    assert found == {times[0]: 0.5, times[2]: 2.0, times[3]: 3.0}
+    with redirect_stdout(StringIO()) as plan:
+        run.hourly.explain()
+    assert "hashpartitioning" not in plan.getvalue()
+    assert run.grid.count() == (times[3] - times[0]).days * 24 + 1
